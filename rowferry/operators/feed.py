@@ -21,10 +21,15 @@ from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.coerce import kind_of, typed_from_parts
+from rowferry.functions.coerce import column_typing, kind_of, run_stages, stage_names
 from rowferry.functions.jsonline import parse_object, trim_line
 from rowferry.model import Catalog, TableSpec
 
+# Column layout of the two feed tables.
+REQUESTS_SCHEMA = ("request_id bigint, target string, schema_name string, mode string, keys array<string>, "
+                   "disable_constraints boolean, sent_at timestamp_ntz, received_at timestamp_ntz")
+LINES_SCHEMA = "request_id bigint, line_no bigint, line string"
+
 MODES = ["insert", "update", "delete", "upsert", "truncate"]
 # Modes in which a line creates a row, so its key must be present and not null.
 CREATING_MODES = ["insert", "truncate", "upsert"]
@@ -103,11 +108,12 @@ def _staged(rows: DataFrame, spec: TableSpec) -> DataFrame:
         "*",
         *[F.when(F.col(f"__k{i}") == "STRING", F.try_variant_get(F.col(f"__v{i}"), "$", "string")).alias(f"__t{i}")
           for i in range(len(spec.columns))])
-    typed = []
-    for i, c in enumerate(spec.columns):
-        value, ok = typed_from_parts(F.col(f"__v{i}"), F.col(f"__k{i}"), F.col(f"__t{i}"), c)
-        typed += [value.cast(c.type_name).alias(f"__x{i}"), ok.alias(f"__ok{i}")]
-    return stage3.select("*", *typed)
+    typings = [column_typing(f"__r{i}", F.col(f"__v{i}"), F.col(f"__k{i}"), F.col(f"__t{i}"), c)
+               for i, c in enumerate(spec.columns)]
+    typed = run_stages(stage3, typings)
+    results = [F.col(t.value).cast(c.type_name).alias(f"__x{i}") for i, (t, c) in enumerate(zip(typings, spec.columns))]
+    results += [F.col(t.ok).alias(f"__ok{i}") for i, t in enumerate(typings)]
+    return typed.select(*[F.col(n) for n in typed.columns if n not in set(stage_names(typings))], *results)
 
 
 def _checks(spec: TableSpec) -> tuple[SparkColumn, SparkColumn]:
@@ -147,52 +153,41 @@ def _target_rows(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return feed.where(F.col("valid") & ~F.col("blank") & (F.col("target") == spec.name))
 
 
-def judged_target_lines(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Non-blank lines of valid requests to one table, with ``reason`` and ``column_name``."""
-    staged = _staged(_target_rows(feed, spec), spec)
-    reason, column_name = _checks(spec)
-    return staged.select("request_id", "line_no", "line", "target", "mode", "keys", "match_keys",
-                         "disable_constraints", "received_at", "_seq",
-                         reason.alias("reason"), column_name.alias("column_name"))
-
-
-def judged_lines(feed: DataFrame, catalog: Catalog) -> DataFrame:
-    """Non-blank lines of valid requests with ``reason`` and ``column_name`` (NULL when good).
-
-    One branch per target table; each line is parsed and typed in its own
-    target's branch only, since the target filter reaches the requests side
-    of the join before the parse.
-    """
-    parts = [judged_target_lines(feed, spec) for spec in catalog.tables.values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def quarantine(feed: DataFrame, catalog: Catalog) -> DataFrame:
-    """Every bad line of a valid request with its original text, reason and column."""
-    return (judged_lines(feed, catalog).where(F.col("reason").isNotNull())
-            .select("request_id", "line_no", "line", "reason", "column_name"))
-
-
 def typed_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """The change frame of one target: typed columns, ``_fields``, ``_error``, ``_seq``.
 
-    One row per non-blank line of a valid request to the table. A column is
-    NULL when absent, null or invalid; delete lines carry their match-key
-    columns only. Bad lines are kept with ``_error`` set.
+    One row per non-blank line of a valid request to the table, bad lines
+    included: ``_error`` holds the reason (NULL for a good line) and
+    ``_error_column`` the offending column. A column is NULL when absent, null
+    or invalid; delete lines carry their match-key columns only.
     """
     staged = _staged(_target_rows(feed, spec), spec)
-    reason, _ = _checks(spec)
+    reason, column_name = _checks(spec)
     typed = [F.when(F.col(f"__s{i}") & F.col(f"__ok{i}"), F.col(f"__x{i}")).alias(c.name)
              for i, c in enumerate(spec.columns)]
     fields = F.array_compact(F.array(*[F.when(F.col(f"__s{i}"), F.lit(c.name))
                                        for i, c in enumerate(spec.columns)]))
     return staged.select(
-        "request_id", "line_no", "mode", "keys", "match_keys", "overrides_key",
+        "request_id", "line_no", "line", "target", "mode", "keys", "match_keys", "overrides_key",
         "disable_constraints", "received_at", "_seq", *typed,
-        fields.alias("_fields"), reason.alias("_error"))
+        F.coalesce(fields, F.array().cast("array<string>")).alias("_fields"),
+        reason.alias("_error"), column_name.alias("_error_column"))
+
+
+def good_changes(changes: DataFrame, mode: str | None = None, keys: list[str] | None = None) -> DataFrame:
+    """Good lines of a change frame, optionally of one mode and one match-key override.
+
+    ``keys=None`` keeps requests matching on the table's own key; a list keeps
+    requests whose ``keys`` equal it.
+    """
+    out = changes.where(F.col("_error").isNull())
+    if mode is not None:
+        out = out.where(F.col("mode") == mode)
+    if keys is None:
+        out = out.where(F.col("keys").isNull())
+    else:
+        out = out.where(F.col("keys") == F.array(*[F.lit(k) for k in keys]))
+    return out
 
 
 def field_values(feed: DataFrame, catalog: Catalog, type_names: tuple[str, ...]) -> DataFrame:

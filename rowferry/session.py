@@ -64,3 +64,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return f"{root}/rowferry-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write a frame as Parquet to a fresh folder under the checkpoint folder and read it back.
+
+    Cuts the lineage: later filters on computed columns cannot be pushed back
+    into (and re-expanded through) the plan that computed them, and each input
+    row is parsed once however many jobs read the result. Survives the loss of
+    executors, unlike a local checkpoint.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
