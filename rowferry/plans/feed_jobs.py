@@ -330,3 +330,91 @@ def push_truncate_lang(spark: SparkSession, folder: str) -> DataFrame:
                                                                                           "left_semi")
         out = ops.push_truncate(pf.table("lang"), body, spec, pf.defaults("lang"))
     return _write(spark, out, "lang-reloaded", folder, "lang")
+
+
+# ------------------------------------------------------ the whole feed
+
+def apply_target_feed(pf: PushFeed, target: str, state: DataFrame | None = None) -> DataFrame:
+    """One table after all its valid requests, in arrival order.
+
+    Key-matched insert, update, delete and upsert lines are folded set-at-a-
+    time (:func:`rowferry.operators.push.fold_in_order`). Requests that match
+    on other columns than the key, and truncate-and-load requests, depend on
+    the whole table as it stands, so they cut the order into segments: each
+    segment is folded, then the boundary request applied as a join; the state
+    is written after each boundary to keep the plan short.
+    """
+    spec = pf.spec(target)
+    defaults = pf.defaults(target)
+    state = pf.table(target) if state is None else state
+    all_good = pf.changes(target).where(F.col("_error").isNull())
+    valid = fd.request_frame(pf.requests, pf.catalog).where(F.col("valid") & (F.col("target") == target))
+    boundaries = (valid.where((F.col("mode") == "truncate") | F.col("overrides_key"))
+                  .select("request_id", "received_at", "mode", "keys")
+                  .orderBy("received_at", "request_id").collect())
+    keyed = all_good.where(~F.col("overrides_key") & (F.col("mode") != "truncate"))
+    position = F.struct(F.col("_seq.received_at").alias("t"), F.col("_seq.request_id").alias("r"))
+
+    def at(received_at, request_id):
+        return F.struct(F.lit(received_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("t"),
+                        F.lit(request_id).cast("bigint").alias("r"))
+
+    low = None
+    for b in boundaries + [None]:
+        segment = keyed
+        if low is not None:
+            segment = segment.where(position > at(*low))
+        if b is not None:
+            segment = segment.where(position < at(b["received_at"], b["request_id"]))
+        state = ops.fold_in_order(state, segment, spec, defaults)
+        if b is None:
+            break
+        body = all_good.where(F.col("request_id") == b["request_id"])
+        if b["mode"] == "truncate":
+            state = ops.push_truncate(state, body, spec, defaults)
+        elif b["mode"] == "update":
+            state = ops.push_update(state, body, spec, keys=list(b["keys"]))
+        elif b["mode"] == "delete":
+            state = ops.push_delete(state, body, spec, keys=list(b["keys"]))
+        else:
+            state = ops.fold_in_order(state, body, spec, defaults)
+        state = materialize(state, f"{target}-state")
+        low = (b["received_at"], b["request_id"])
+    return state
+
+
+def _after_feed(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    pf = PushFeed(spark, folder)
+    materialize(pf.judged().where(F.col("reason").isNotNull()).select(
+        "request_id", "line_no", "line", "reason", "column_name"), "quarantine")
+    return _write(spark, apply_target_feed(pf, target), f"{target}-after-feed", folder, target)
+
+
+def renter_after_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Renter after every valid request to it, in arrival order; bad lines quarantined."""
+    return _after_feed(spark, folder, "renter")
+
+
+def film_after_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Film after every valid request to it, in arrival order; bad lines quarantined."""
+    return _after_feed(spark, folder, "film")
+
+
+def inventory_after_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory after every valid request to it, in arrival order; bad lines quarantined."""
+    return _after_feed(spark, folder, "inventory")
+
+
+def payment_after_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment after every valid request to it, in arrival order; bad lines quarantined."""
+    return _after_feed(spark, folder, "payment")
+
+
+def store_after_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Store after every valid request to it, in arrival order; bad lines quarantined."""
+    return _after_feed(spark, folder, "store")
+
+
+def rental_after_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental after its requests; an update reaches every stored copy of a rental."""
+    return _after_feed(spark, folder, "rental")

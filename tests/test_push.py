@@ -99,3 +99,52 @@ def test_truncate_loads_first_line_per_key(spark):
                                      (6, None, None, None, ["k"], 1)], CHANGE_SCHEMA)
     got = sorted(tuple(r) for r in ops.push_truncate(target, changes, SPEC, {"c": F.lit(True)}).collect())
     assert got == [(5, 1, "a", True), (6, None, None, True)]
+
+
+def _mixed_changes(rng, n):
+    out = []
+    for seq in rng.sample(range(1000), n):
+        mode = rng.choice(["insert", "update", "delete", "upsert"])
+        fields = sorted(rng.sample(PAYLOAD, rng.randint(0, 3)))
+        row = {"a": rng.choice([None, 7, 8]), "b": rng.choice([None, "new", "é"]), "c": rng.choice([None, True])}
+        out.append((rng.choice(list(range(1, 16))), *(row[f] if f in fields else None for f in PAYLOAD),
+                    ["k"] + fields, seq, mode))
+    return out
+
+
+def _mixed_model(target, changes):
+    rows = {r[0]: dict(zip(["k"] + PAYLOAD, r)) for r in target}
+    for k, a, b, c, fields, _, mode in sorted(changes, key=lambda ch: ch[5]):
+        values = {"a": a, "b": b, "c": c}
+        if mode == "delete":
+            rows.pop(k, None)
+            continue
+        if k not in rows:
+            if mode == "update":
+                continue
+            rows[k] = {"k": k, "a": None, "b": None, "c": True}
+        elif mode == "insert":
+            continue
+        for f in fields[1:]:
+            rows[k][f] = values[f]
+    return sorted((tuple(r[c] for c in ["k"] + PAYLOAD) for r in rows.values()), key=repr)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_mixed_modes_match_replay(spark, seed):
+    rng = random.Random(1000 + seed)
+    target_rows = [r for r in _target_rows(rng) if r[0] <= 15]
+    change_rows = _mixed_changes(rng, 60)
+    target = spark.createDataFrame(target_rows, SCHEMA)
+    changes = spark.createDataFrame(change_rows, CHANGE_SCHEMA + ", mode string").repartition(3)
+    got = sorted((tuple(r) for r in ops.fold_in_order(target, changes, SPEC, {"c": F.lit(True)}).collect()),
+                 key=repr)
+    assert got == _mixed_model(target_rows, change_rows)
+
+
+def test_copies_updated_alike(spark):
+    target = spark.createDataFrame([(1, 1, "a", None), (1, 1, "a", None), (2, 2, "b", None)], SCHEMA)
+    changes = spark.createDataFrame([(1, None, "z", None, ["k", "b"], 1, "update"),
+                                     (3, None, "q", None, ["k", "b"], 2, "update")], CHANGE_SCHEMA + ", mode string")
+    got = sorted(tuple(r) for r in ops.fold_in_order(target, changes, SPEC).collect())
+    assert got == [(1, 1, "z", None), (1, 1, "z", None), (2, 2, "b", None)]
