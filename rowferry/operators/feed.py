@@ -217,3 +217,29 @@ def field_values(feed: DataFrame, catalog: Catalog, type_names: tuple[str, ...])
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def import_lines(lines: DataFrame, spec: TableSpec, mode: str = "insert", keys=None,
+                 column: str = "line") -> DataFrame:
+    """NDJSON lines (one JSON object each) to a typed change frame of one table.
+
+    The same parsing, checks and typing as the push feed, for lines that come
+    from files instead of push requests. ``_seq`` is the line's position in
+    the input (file, then offset), so the frame can be applied in order.
+    """
+    if mode not in MODES:
+        raise ValueError(f"unknown mode {mode!r}")
+    match = list(keys) if keys else list(spec.keys)
+    rows = (lines.select(F.col(column).alias("line"))
+            .withColumn("line_no", F.monotonically_increasing_id())
+            .select(F.lit(0).cast("bigint").alias("request_id"), "line_no", "line",
+                    F.lit(spec.name).alias("target"), F.lit(mode).alias("mode"),
+                    (F.array(*[F.lit(k) for k in keys]) if keys else F.lit(None).cast("array<string>")).alias("keys"),
+                    F.array(*[F.lit(k) for k in match]).alias("match_keys"),
+                    F.lit(bool(keys) and list(keys) != list(spec.keys)).alias("overrides_key"),
+                    F.lit(False).alias("disable_constraints"),
+                    F.lit(None).cast("timestamp_ntz").alias("received_at"), F.lit(True).alias("valid"))
+            .withColumn("blank", trim_line(F.col("line")) == "")
+            .withColumn("obj", F.when(trim_line(F.col("line")) != "", parse_object(trim_line(F.col("line")))))
+            .withColumn("_seq", F.struct("received_at", "request_id", "line_no")))
+    return typed_changes(rows, spec)

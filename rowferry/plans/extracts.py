@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowferry.model import Catalog
 from rowferry.operators import checks, pull as P, versions
 from rowferry.functions.coerce import coerce_vendor_types
-from rowferry.session import configure_session, new_work_dir
+from rowferry.session import configure_session, materialize, new_work_dir
 from rowferry.sources import ndjson
 from rowferry.sources.tables import read_table, scan_table, write_new
 
@@ -206,3 +206,56 @@ def rental_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "rental", cat), "rental_id",
         ["last_update", "return_date", "rental_date", "inventory_id", "renter_id", "staff_id"])
     return write_new(folded, new_work_dir(spark, "rental-latest"), (f"{folder}/rental.parquet",))
+
+
+def truncate_cascade_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Truncate store with cascade: every table reached through child relations, emptied.
+
+    The reach is walked over the declared relations (metadata); each emptied
+    table is written empty, with its schema, to a new location, and the rows it
+    held are counted.
+    """
+    cat = _catalog(spark, folder)
+    depth = {"store": 0}
+    frontier = ["store"]
+    while frontier:
+        nxt = []
+        for parent in frontier:
+            for rel in cat.children_of(parent):
+                if rel.child not in depth:
+                    depth[rel.child] = depth[parent] + 1
+                    nxt.append(rel.child)
+        frontier = nxt
+    parts = []
+    for name, d in depth.items():
+        df = _table(spark, folder, name, cat)
+        write_new(df.limit(0), new_work_dir(spark, f"{name}-truncated"), (f"{folder}/{name}.parquet",))
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows_removed"))
+                     .select(F.lit(name).alias("table_name"), F.lit(d).alias("depth"), "rows_removed"))
+    return checks._union(parts)
+
+
+def migrate_film_via_ndjson(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy film through its NDJSON export and a truncate-and-load import; report differences.
+
+    The export goes to a new folder, the import types the lines with the push
+    rules and loads them into an empty film, the loaded table is written to a
+    new location, and any row that differs from the source (either way) is
+    written to a report folder. Returns the loaded table.
+    """
+    from rowferry.operators import feed as fd
+    from rowferry.operators import push as ops
+
+    cat = _catalog(spark, folder)
+    spec = cat.spec("film")
+    film = _table(spark, folder, "film", cat)
+    lines = _export_to_new_folder(spark, film, spec, "film-migration-ndjson")
+    changes = materialize(fd.import_lines(lines, spec, mode="truncate"), "film-import")
+    changes = changes.where(F.col("_error").isNull())
+    loaded = write_new(ops.push_truncate(film, changes, spec), new_work_dir(spark, "film-migrated"),
+                       (f"{folder}/film.parquet",))
+    source = scan_table(film, spec)
+    differs = (loaded.exceptAll(source).withColumn("side", F.lit("loaded"))
+               .unionByName(source.exceptAll(loaded).withColumn("side", F.lit("source"))))
+    differs.write.mode("errorifexists").parquet(new_work_dir(spark, "film-migration-differences"))
+    return loaded

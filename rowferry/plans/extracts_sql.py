@@ -117,3 +117,11 @@ FROM (SELECT *, row_number() OVER (
       FROM rental)
 WHERE rn = 1
 """
+
+STORE_CASCADE = """
+SELECT 'store' AS table_name, 0 AS depth, count(*) AS rows_removed FROM store
+UNION ALL SELECT 'renter', 1, count(*) FROM renter
+UNION ALL SELECT 'inventory', 1, count(*) FROM inventory
+UNION ALL SELECT 'rental', 2, count(*) FROM rental
+UNION ALL SELECT 'payment', 2, count(*) FROM payment
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.coerce import default_literal
 from rowferry.functions.jsonline import trim_line
 from rowferry.model import Catalog, TableSpec
+from rowferry.operators import checks
 from rowferry.operators import feed as fd
 from rowferry.operators import push as ops
 from rowferry.operators.pull import rows_exist
@@ -418,3 +419,60 @@ def store_after_feed(spark: SparkSession, folder: str) -> DataFrame:
 def rental_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Rental after its requests; an update reaches every stored copy of a rental."""
     return _after_feed(spark, folder, "rental")
+
+
+def tables_after_feed(pf: PushFeed) -> dict[str, DataFrame]:
+    """Every target table after the whole feed, each written once to a new location."""
+    return {t: _write(pf.spark, apply_target_feed(pf, t), f"{t}-after-feed", pf.folder, t) for t in TARGETS}
+
+
+def orphans_after_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows and orphans of every declared relation on the tables the feed leaves."""
+    pf = PushFeed(spark, folder)
+    return checks.check_relations(tables_after_feed(pf), pf.catalog.relations)
+
+
+def apply_push_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the whole feed to every table: quarantine, new tables, key and relation checks.
+
+    Returns one row per table: rows before and after, the folder it was
+    written to, whether its key is still unique and the orphans its child
+    relations hold afterwards.
+    """
+    pf = PushFeed(spark, folder)
+    materialize(pf.judged().where(F.col("reason").isNotNull()).select(
+        "request_id", "line_no", "line", "reason", "column_name"), "quarantine")
+    after = tables_after_feed(pf)
+    keys = checks.check_all_keys(after, {t: pf.spec(t).keys for t in TARGETS}).select(
+        "table_name", F.col("ok").alias("key_ok"))
+    orphans = (checks.check_relations(after, pf.catalog.relations)
+               .groupBy(F.col("child_table").alias("table_name"))
+               .agg(F.sum("orphan_rows").cast("bigint").alias("orphan_rows")))
+    before = _union([pf.table(t).agg(F.count(F.lit(1)).alias("rows_before"))
+                     .select(F.lit(t).alias("table_name"), "rows_before") for t in TARGETS])
+    after_rows = _union([after[t].agg(F.count(F.lit(1)).alias("rows_after"))
+                         .select(F.lit(t).alias("table_name"), "rows_after",
+                                 F.lit(after[t].inputFiles()[0].rsplit("/", 1)[0] if after[t].inputFiles() else "")
+                                 .alias("written_to")) for t in TARGETS])
+    sizes = before.join(after_rows, "table_name")
+    return (sizes.join(keys, "table_name", "left").join(orphans, "table_name", "left")
+            .select("table_name", "rows_before", "rows_after", "written_to", "key_ok",
+                    F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("bigint").alias("orphan_rows")))
+
+
+def change_parent_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserted or upserted values of a foreign key that point at no parent row."""
+    pf = PushFeed(spark, folder)
+    parts = []
+    for rel in pf.catalog.relations:
+        if rel.child not in TARGETS or len(rel.child_columns) != 1:
+            continue
+        col, pcol = rel.child_columns[0], rel.parent_columns[0]
+        good = (fd.good_changes(pf.changes(rel.child)).where(F.col("mode").isin("insert", "upsert"))
+                .where(F.array_contains("_fields", col) & F.col(col).isNotNull())
+                .select("request_id", "line_no", F.col(col).cast("bigint").alias("child_value")))
+        parents = pf.table(rel.parent).select(F.col(pcol).cast("bigint").alias("__p"))
+        missing = good.join(parents, good["child_value"] == parents["__p"], "left_anti")
+        parts.append(missing.select("request_id", "line_no", F.lit(rel.name).alias("relation_name"),
+                                    "child_value"))
+    return _union(parts)
