@@ -36,13 +36,14 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 class PushFeed:
     """The push feed of one database folder, parsed once and typed once per target."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, lines: DataFrame | None = None):
         configure_session(spark)
         self.spark = spark
         self.folder = folder
         self.catalog = Catalog.load(spark, folder)
         self.requests = spark.read.schema(fd.REQUESTS_SCHEMA).parquet(f"{folder}/push_requests.parquet")
-        self.lines = spark.read.schema(fd.LINES_SCHEMA).parquet(f"{folder}/push_lines.parquet")
+        self.lines = (spark.read.schema(fd.LINES_SCHEMA).parquet(f"{folder}/push_lines.parquet")
+                      if lines is None else lines.select("request_id", "line_no", "line"))
         self._feed: DataFrame | None = None
         self._changes: dict[str, DataFrame] = {}
 
