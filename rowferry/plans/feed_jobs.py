@@ -477,3 +477,108 @@ def change_parent_check(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(missing.select("request_id", "line_no", F.lit(rel.name).alias("relation_name"),
                                     "child_value"))
     return _union(parts)
+
+
+# ------------------------------------------------- checked pushes
+
+def _valid_requests(pf: PushFeed, target: str, mode: str, keys_null: bool = True) -> DataFrame:
+    req = fd.request_frame(pf.requests, pf.catalog).where(
+        F.col("valid") & (F.col("target") == target) & (F.col("mode") == mode))
+    if keys_null:
+        req = req.where(F.col("keys").isNull())
+    return req.withColumn("seq", F.struct(F.col("received_at").alias("t"), F.col("request_id").alias("r")))
+
+
+def push_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Renter delete requests checked against rentals and payments, in request order."""
+    from rowferry.operators.constraints import delete_with_children
+
+    pf = PushFeed(spark, folder)
+    requests = _valid_requests(pf, "renter", "delete").select("request_id", "seq", "disable_constraints")
+    pairs = (fd.good_changes(pf.changes("renter"), "delete").where(F.col("renter_id").isNotNull())
+             .select("request_id", F.col("renter_id").alias("key")))
+    exists = pf.table("renter").select(F.col("renter_id").alias("key")).distinct()
+    children = (pf.table("rental").select("renter_id").unionAll(pf.table("payment").select("renter_id"))
+                .groupBy(F.col("renter_id").alias("key")).agg(F.count(F.lit(1)).alias("n")))
+    return delete_with_children(pairs, requests, exists, children)
+
+
+def push_insert_renter_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Renter after its insert requests, each applied whole or refused whole.
+
+    A request is refused on its first error: a bad line, a key already in
+    renter, a key repeated inside the request, or a key an earlier applied
+    request took. Refused requests and their errors are written to a report.
+    """
+    from rowferry.operators.constraints import all_or_nothing_inserts
+
+    pf = PushFeed(spark, folder)
+    spec = pf.spec("renter")
+    requests = _valid_requests(pf, "renter", "insert").select("request_id", "seq")
+    lines = pf.changes("renter").where((F.col("mode") == "insert") & F.col("keys").isNull())
+    have = pf.table("renter").select(F.col("renter_id").alias("__have")).distinct()
+    first_in_request = lines.where(F.col("_error").isNull()).groupBy("request_id", "renter_id").agg(
+        F.min("line_no").alias("__first"))
+    judged = (lines.join(have, lines["renter_id"] == have["__have"], "left")
+              .join(first_in_request, ["request_id", "renter_id"], "left"))
+    error = (F.when(F.col("_error").isNotNull(), F.concat(F.lit("bad line: "), F.col("_error")))
+             .when(F.col("__have").isNotNull(), F.lit("key already present"))
+             .when(F.col("line_no") != F.col("__first"), F.lit("key repeated in the request")))
+    first_error = (judged.where(error.isNotNull()).groupBy("request_id")
+                   .agg(F.min_by(error, F.col("line_no")).alias("error")))
+    requests = requests.join(first_error, "request_id", "left")
+    clean = requests.where(F.col("error").isNull()).select("request_id")
+    pairs = lines.where(F.col("_error").isNull()).join(clean, "request_id").select(
+        "request_id", F.col("renter_id").alias("key"))
+    outcome = all_or_nothing_inserts(pairs, requests)
+    outcome.where(~F.col("applied")).select("request_id", "error").write.parquet(
+        new_work_dir(spark, "renter-refused-inserts"))
+    applied = outcome.where(F.col("applied")).select("request_id")
+    good = lines.where(F.col("_error").isNull()).join(applied, "request_id", "left_semi")
+    out = ops.push_insert(pf.table("renter"), good, spec, pf.defaults("renter"))
+    return _write(spark, out, "renter-inserted-strict", folder, "renter")
+
+
+def truncate_lang_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Lang truncate-and-load requests checked against the films they would orphan.
+
+    Requests are walked in order (each depends on the lang the previous
+    applied one left); films are first reduced to their distinct language
+    pairs with counts, so each step joins small frames.
+    """
+    pf = PushFeed(spark, folder)
+    spec = pf.spec("lang")
+    order = (_valid_requests(pf, "lang", "truncate", keys_null=False)
+             .orderBy("received_at", "request_id").select("request_id", "disable_constraints").collect())
+    pairs = materialize(pf.table("film").groupBy("language_id", "original_language_id")
+                        .agg(F.count(F.lit(1)).alias("n")), "film-languages")
+    state = materialize(pf.table("lang").select("language_id").distinct(), "lang-keys")
+    good = pf.changes("lang").where(F.col("_error").isNull() & (F.col("mode") == "truncate"))
+    results = []
+    for r in order:
+        loaded = materialize(ops.first_per_key(good.where(F.col("request_id") == r["request_id"]), spec)
+                             .select("language_id"), "lang-load")
+        orphaned = _orphaned_films(pairs, state, loaded)
+        loaded_n = loaded.count()
+        applied = r["disable_constraints"] or orphaned == 0
+        if applied:
+            state = loaded
+        results.append((r["request_id"], r["disable_constraints"], loaded_n if applied else 0, orphaned,
+                        "applied" if applied else "rejected"))
+    return spark.createDataFrame(results, "request_id bigint, disable_constraints boolean, loaded bigint, "
+                                          "orphaned bigint, outcome string")
+
+
+def _orphaned_films(pairs: DataFrame, before: DataFrame, after: DataFrame) -> int:
+    """Films that had a language parent before and lack it after, each counted once."""
+    b = before.select(F.col("language_id").alias("__k"), F.lit(True).alias("__b"))
+    a = after.select(F.col("language_id").alias("__k"), F.lit(True).alias("__a"))
+    state = b.join(a, "__k", "full").select("__k", F.coalesce("__b", F.lit(False)).alias("before"),
+                                             F.coalesce("__a", F.lit(False)).alias("after"))
+    lost = state.where(F.col("before") & ~F.col("after")).select("__k")
+    l1 = lost.select(F.col("__k").alias("__l1"))
+    l2 = lost.select(F.col("__k").alias("__l2"))
+    flagged = (pairs.join(l1, pairs["language_id"] == l1["__l1"], "left")
+               .join(l2, pairs["original_language_id"] == l2["__l2"], "left"))
+    hit = F.col("__l1").isNotNull() | F.col("__l2").isNotNull()
+    return flagged.agg(F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0))).first()[0]
