@@ -5,7 +5,7 @@ the input is acceptable for the column. A JSON ``null`` is acceptable and types
 to NULL. Inputs are either a variant holding
 one parsed JSON value (from :mod:`rowferry.functions.jsonline`) or plain text.
 
-The text rules follow the connector's decoding:
+The text rules:
 
 - integers: optional ``+``/``-``, then ``0``, a decimal numeral without a
   leading zero, ``0x``/``0X``/``#`` and hex digits, or ``0`` and octal digits;

@@ -78,6 +78,11 @@ class PushFeed:
                                               F.col("_error_column").alias("column_name"))
                        for t in TARGETS])
 
+    def quarantine(self) -> DataFrame:
+        """Every bad line of a valid request with its original text, reason and offending column."""
+        return self.judged().where(F.col("reason").isNotNull()).select(
+            "request_id", "line_no", "line", "reason", "column_name")
+
     def parsed_fields(self) -> DataFrame:
         """One row per field name of each parsed line of a valid request: its target,
         request, line, mode, name as written and whether its (last) value is JSON null."""
@@ -106,9 +111,7 @@ def _write(spark: SparkSession, df: DataFrame, name: str, folder: str, source: s
 def quarantine_push_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every bad line of a valid request with its reason and column, written to a quarantine table."""
     pf = PushFeed(spark, folder)
-    bad = pf.judged().where(F.col("reason").isNotNull()).select(
-        "request_id", "line_no", "line", "reason", "column_name")
-    return materialize(bad, "quarantine")
+    return materialize(pf.quarantine(), "quarantine")
 
 
 def validate_push_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,8 +121,7 @@ def validate_push_requests(spark: SparkSession, folder: str) -> DataFrame:
     body = (pf.lines.groupBy("request_id")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(trim_line(F.col("line")) == "", 1)).alias("blank")))
-    bad = pf.judged().where(F.col("reason").isNotNull()).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("bad"))
+    bad = pf.quarantine().groupBy("request_id").agg(F.count(F.lit(1)).alias("bad"))
     out = req.join(body, "request_id", "left").join(bad, "request_id", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
     blank = F.coalesce(F.col("blank"), F.lit(0)).cast("bigint")
@@ -387,8 +389,7 @@ def apply_target_feed(pf: PushFeed, target: str, state: DataFrame | None = None)
 
 def _after_feed(spark: SparkSession, folder: str, target: str) -> DataFrame:
     pf = PushFeed(spark, folder)
-    materialize(pf.judged().where(F.col("reason").isNotNull()).select(
-        "request_id", "line_no", "line", "reason", "column_name"), "quarantine")
+    materialize(pf.quarantine(), "quarantine")
     return _write(spark, apply_target_feed(pf, target), f"{target}-after-feed", folder, target)
 
 
@@ -441,8 +442,7 @@ def apply_push_feed(spark: SparkSession, folder: str) -> DataFrame:
     relations hold afterwards.
     """
     pf = PushFeed(spark, folder)
-    materialize(pf.judged().where(F.col("reason").isNotNull()).select(
-        "request_id", "line_no", "line", "reason", "column_name"), "quarantine")
+    materialize(pf.quarantine(), "quarantine")
     after = tables_after_feed(pf)
     keys = checks.check_all_keys(after, {t: pf.spec(t).keys for t in TARGETS}).select(
         "table_name", F.col("ok").alias("key_ok"))

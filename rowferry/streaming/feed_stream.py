@@ -68,9 +68,7 @@ def stream_quarantine(spark: SparkSession, folder: str, out: str, checkpoint: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pf = PushFeed(spark, folder, lines=batch)
-        bad = pf.judged().where(F.col("reason").isNotNull()).select(
-            "request_id", "line_no", "line", "reason", "column_name")
-        bad.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+        pf.quarantine().write.mode("overwrite").parquet(_batch_dir(out, batch_id))
 
     lines = stream_table(spark, folder, "push_lines", fd.LINES_SCHEMA)
     run_until_caught_up(lines.writeStream.foreachBatch(handle), checkpoint)
@@ -111,9 +109,7 @@ def stream_push(spark: SparkSession, folder: str, target: str, out: str, checkpo
             _batch_dir(lines_root, batch_id))
         received = read_batches(spark, lines_root, fd.LINES_SCHEMA)
         pf = PushFeed(spark, folder, lines=received)
-        pf.judged().where(F.col("reason").isNotNull()).select(
-            "request_id", "line_no", "line", "reason", "column_name").write.mode("overwrite").parquet(
-            _batch_dir(quarantine_root, batch_id))
+        pf.quarantine().write.mode("overwrite").parquet(_batch_dir(quarantine_root, batch_id))
         apply_target_feed(pf, target).write.mode("overwrite").parquet(_batch_dir(tables_root, batch_id))
 
     lines = stream_table(spark, folder, "push_lines", fd.LINES_SCHEMA)
@@ -139,9 +135,7 @@ def stream_update_only(spark: SparkSession, folder: str, target: str, out: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pf = PushFeed(spark, folder, lines=batch)
-        pf.judged().where(F.col("reason").isNotNull()).select(
-            "request_id", "line_no", "line", "reason", "column_name").write.mode("overwrite").parquet(
-            _batch_dir(quarantine_root, batch_id))
+        pf.quarantine().write.mode("overwrite").parquet(_batch_dir(quarantine_root, batch_id))
         fd.good_changes(pf.changes(target), "update").write.mode("overwrite").parquet(
             _batch_dir(changes_root, batch_id))
         received = spark.read.parquet(changes_root).drop("batch")
