@@ -174,3 +174,50 @@ def test_quarantine_matches_line_by_line_rules(spark, request, which):
     got = {(r["request_id"], r["line_no"], r["reason"], r["column_name"])
            for r in feed_jobs.quarantine_push_lines(spark, medium).collect()}
     assert got == expected
+
+
+def _typed(v, type_name):
+    """A judged-good JSON value typed to its column, the way a push stores it."""
+    if v is None:
+        return None
+    if type_name in BITS:
+        if isinstance(v, int):
+            return v
+        sign, hexd, octd, decd = INTEGER.match(v).groups()
+        n = int(hexd, 16) if hexd else int(octd, 8) if octd else int(decd)
+        return -n if sign == "-" else n
+    if type_name in ("timestamp_ntz", "date"):
+        if type_name == "date" and DATE.match(v):
+            return dt.date.fromisoformat(v)
+        day, hh, mm, ss, frac = STAMP.match(v).groups()[:5]
+        stamp = dt.datetime.strptime(f"{day} {hh}:{mm}:{ss or '00'}", "%Y-%m-%d %H:%M:%S")
+        stamp = stamp.replace(microsecond=int((frac or "").ljust(6, "0")[:6]))
+        return stamp.date() if type_name == "date" else stamp
+    return v
+
+
+def test_renter_updates_match_line_by_line_replay(spark, medium):
+    con = duckdb.connect()
+    columns = [(n, ty, size) for n, ty, size in con.sql(
+        f"SELECT column_name, type_name, size FROM (SELECT DISTINCT * FROM '{medium}/column_decl.parquet') "
+        f"WHERE table_name = 'renter' ORDER BY ordinal").fetchall()]
+    names = [c[0] for c in columns]
+    rows = {r[0]: list(r) for r in con.sql(f"SELECT * FROM '{medium}/renter.parquet'").fetchall()}
+    lines = con.sql(f"""SELECT DISTINCT r.received_at, l.request_id, l.line_no, l.line
+                        FROM '{medium}/push_lines.parquet' l JOIN '{medium}/push_requests.parquet' r
+                        USING (request_id)
+                        WHERE r.target = 'renter' AND r.mode = 'update' AND r.keys IS NULL
+                        ORDER BY 1, 2, 3""").fetchall()
+    for _, _, _, line in lines:
+        text = re.sub(r"^\s+|\s+$", "", line)
+        if text == "" or _judge(text, "update", ["renter_id"], columns):
+            continue
+        obj = _parse(text)
+        key = _typed(obj["renter_id"], "bigint")
+        if key not in rows:
+            continue
+        for i, (name, type_name, _) in enumerate(columns):
+            if name != "renter_id" and name in obj:
+                rows[key][i] = _typed(obj[name], type_name)
+    got = {tuple(r) for r in feed_jobs.push_update_renter(spark, medium).select(*names).collect()}
+    assert got == {tuple(r) for r in rows.values()}
