@@ -61,8 +61,7 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
         "sort_array(transform(filter(_placed, (w, k) -> shiftright(w, _bits) <=> shiftright(get(_placed, k - 1), _bits) "
         "or shiftright(w, _bits) <=> shiftright(get(_placed, k + 1), _bits)), "
         "w -> w - shiftleft(shiftright(w, _bits), _bits)))"))
-    return repeated.select(
-        *documents.columns,
+    counts = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         _count("_text", "#*$%&|<>").alias("n_symbols"),
@@ -72,6 +71,9 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
                "(sum, n) -> sum + n)").alias("n_repeat_words"),
         _count("_text", r"\p{Lu}").alias("n_capitals"),
         _count("_text", "!").alias("n_exclamations"))
+    # As a generated row, the counts are worked out once. Filters on plain columns would be moved down to the
+    # texts, with all that the columns are made of written out at each mention.
+    return repeated.select(*documents.columns, F.inline(F.array(counts)))
 
 
 def fit_quality(measured: DataFrame, belief: float = 0.95, rounds: int = 50) -> QualityModel:
