@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.llm.texts import blocks, bound_batches, code_points, ragged
+from rowferry.llm.texts import Numbering, blocks, bound_batches, code_points, ragged
 
 CACHED_SLICES = 1_000_000
 BLOCK = 64
@@ -165,28 +165,25 @@ class BytePairEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.slices = Numbering()
         self.ids, self.sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and where each text's ids end."""
-        if len(self.number) > CACHED_SLICES:
+        if len(self.slices) > CACHED_SLICES:
             self.forget()
         joined = "".join(texts)
         ends = np.cumsum([len(text) for text in texts])
         starts = slice_starts(code_points(joined), ends, self.classes)
         bounds = [*starts.tolist(), len(joined)]
-        slices = [joined[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
-        new = list(dict.fromkeys(s for s in slices if s not in self.number))
-        if new:
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
+        numbers = self.slices.of([joined[a:b] for a, b in zip(bounds, bounds[1:], strict=False)])
+        if new := self.slices.take_new():
             merged = [merge(s.encode("utf-8", "replace"), self.ranks) for s in new]
             self.sizes.append(np.fromiter(map(len, merged), np.int64, len(merged)))
             self.ids.append(np.fromiter((i for ids in merged for i in ids), np.uint32, int(self.sizes[-1].sum())))
             self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
         ids, sizes = self.ids[0], self.sizes[0]
         first = np.cumsum(sizes) - sizes
-        numbers = np.fromiter(map(self.number.__getitem__, slices), np.int64, len(slices))
         token_ends = np.concatenate([[0], np.cumsum(sizes[numbers])])
         return ids[ragged(first[numbers], sizes[numbers])], token_ends[np.searchsorted(starts, ends)]
 

@@ -12,6 +12,7 @@ falling powers of two, so that no sequence needs padding.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,18 +24,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rowferry.llm.texts import blocks, bound_batches, ragged
+from rowferry.llm.texts import Numbering, blocks, bound_batches, ragged
 
 END = 1  # the id that ends each document
 CONTEXTS = (256, 512, 1024, 2048)
 STEP_TOKENS = 16 * 2048
 PORTION = 4_000_000  # tokens held at once
 CACHED_WORDS = 1_000_000
+# A sign between a letter and a blank is a word of its own to the tokenizer.
+LONE_SIGN = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])([.,])(?=[ \n]|\Z)")
 
 PIECES = ("doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "context int, step_id long")
 
 
+def words_of(text: str) -> list[str]:
+    """Words that are encoded one by one: fewer different ones than between blanks, with the same ids."""
+    try:
+        text.encode("latin-1")
+        text = text.lower()  # elsewhere lower case can depend on a letter's neighbours
+    except UnicodeEncodeError:
+        pass
+    return LONE_SIGN.sub(r" \1", text).replace("\n", " ").split(" ")
+
+
 class WordEncoder:
     """Token ids of texts, each different word encoded once.
 
@@ -48,28 +61,22 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.words = Numbering()
         self.ids, self.sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with END after them."""
-        if len(self.number) > CACHED_WORDS:
+        if len(self.words) > CACHED_WORDS:
             self.forget()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(dict.fromkeys(word for words in split for word in words if word not in self.number))
-        if new:
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
+        numbers = [self.words.of(words_of(text)) for text in texts]
+        if new := self.words.take_new():
             encoded = [x.ids for x in self.tokenizer.encode_batch(new, add_special_tokens=False)]
             self.sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
             self.ids.append(np.fromiter((i for ids in encoded for i in ids), np.uint32, int(self.sizes[-1].sum())))
         ids, sizes = np.concatenate(self.ids), np.concatenate(self.sizes)
         self.ids, self.sizes = [ids], [sizes]
         starts = np.cumsum(sizes) - sizes
-        result = []
-        for words in split:
-            numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-            result.append(np.append(ids[ragged(starts[numbers], sizes[numbers])], np.uint32(END)))
-        return result
+        return [np.append(ids[ragged(starts[own], sizes[own])], np.uint32(END)) for own in numbers]
 
 
 @lru_cache(maxsize=1)
