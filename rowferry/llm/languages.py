@@ -153,7 +153,7 @@ class CrossParser:
         cost = self.phrases(symbols, ends) * self.bits
         best = cost.argmin(axis=1)
         score = 1 / np.exp2(np.maximum(cost.min(axis=1, keepdims=True) - cost, -1000)).sum(axis=1)
-        letters = np.add.reduceat(symbols != 0, np.concatenate([[0], ends[:-1]])) > 0
+        letters = np.diff(np.append(0, np.cumsum(symbols != 0))[np.append(0, ends)]) > 0
         names = [self.model.languages[k] if known else UNDETERMINED for k, known in zip(best, letters, strict=True)]
         return names, np.where(letters, score, 0.0)
 
