@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     node with very many neighbours costs no more than others: its neighbours are first reduced in each task.
     """
     a, b = links.columns
-    edges = links.where(F.col(a) != F.col(b)).select(F.col(a).alias("a"), F.col(b).alias("b"))
+    # Written first: each round reads the links more than once.
+    edges = materialize(links.where(F.col(a) != F.col(b)).select(F.col(a).alias("a"), F.col(b).alias("b")), "components")
     labels = None
     while True:
         both = edges.union(edges.select("b", "a"))
