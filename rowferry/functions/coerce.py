@@ -37,12 +37,12 @@ INT_BITS = {"bigint": 64, "long": 64, "int": 32, "integer": 32, "smallint": 16,
 # Variant type names of JSON numbers without fraction or exponent that fit 64 bits.
 VARIANT_INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
-INTEGER_TEXT = r"^[+-]?(0|[1-9][0-9]*|0[xX][0-9a-fA-F]+|#[0-9a-fA-F]+|0[0-7]+)$"
+# Patterns end with \z: $ would also match before a line break at the end.
 TIMESTAMP_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt]([0-9]{2}:[0-9]{2})"
                   r"(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?"
-                  r"(?:([Zz]|[+-]([0-9]{2}):([0-9]{2}))(?:\[([^\[\]]+)\])?)?$")
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+                  r"(?:([Zz]|[+-]([0-9]{2}):([0-9]{2}))(?:\[([^\[\]]+)\])?)?\z")
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 _DECIMAL_TYPE = re.compile(r"^decimal\((\d+),\s*(\d+)\)$")
 
@@ -91,7 +91,7 @@ def stage_names(typings: list[Typing]) -> list[str]:
 
 # One pattern splits integer text into sign, hex digits, octal digits or decimal
 # digits, with leading zeros of hex and octal digits already dropped.
-INTEGER_PARTS = r"^([+-]?)(?:(?:0[xX]|#)0*([0-9a-fA-F]+)|0+([0-7]+)|(0|[1-9][0-9]*))$"
+INTEGER_PARTS = r"^([+-]?)(?:(?:0[xX]|#)0*([0-9a-fA-F]+)|0+([0-7]+)|(0|[1-9][0-9]*))\z"
 
 
 def _c(name: str) -> SparkColumn:
@@ -145,6 +145,8 @@ def _timestamp_levels(p: str, s: SparkColumn) -> list[list[tuple[str, SparkColum
                               & (om.try_cast("int") <= 59))
     zone_ok = (zone == "") | F.try_to_timestamp(
         F.concat(F.lit("2000-01-01 00:00 "), zone), F.lit("yyyy-MM-dd HH:mm VV")).isNotNull()
+    # The parser ignores the case of zone ids; this function takes them only as they are.
+    zone_ok &= (zone == "") | F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone).isNotNull()
     level1 = [(f"{p}_good", _c(f"{p}_form") & offset_ok & zone_ok), (f"{p}_local", local)]
     level2 = [(f"{p}_ts", F.when(_c(f"{p}_good"), _c(f"{p}_local").try_cast("timestamp_ntz")))]
     return [level0, level1, level2]

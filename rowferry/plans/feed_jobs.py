@@ -466,8 +466,10 @@ def change_parent_check(spark: SparkSession, folder: str) -> DataFrame:
     pf = PushFeed(spark, folder)
     parts = []
     for rel in pf.catalog.relations:
-        if rel.child not in TARGETS or len(rel.child_columns) != 1:
+        if rel.child not in TARGETS:
             continue
+        if len(rel.child_columns) != 1:
+            raise ValueError(f"relation {rel.name} has several columns; only single-column keys can be reported")
         col, pcol = rel.child_columns[0], rel.parent_columns[0]
         good = (fd.good_changes(pf.changes(rel.child)).where(F.col("mode").isin("insert", "upsert"))
                 .where(F.array_contains("_fields", col) & F.col(col).isNotNull())

@@ -48,13 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh folder is
-    made and registered as the checkpoint folder.
+    Only when neither is set in a local session, a fresh folder is made and
+    registered as the checkpoint folder. On a cluster executors would not share
+    it, so there a missing setting raises ValueError.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rowferry-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

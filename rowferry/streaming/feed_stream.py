@@ -25,10 +25,11 @@ from rowferry.sources import ndjson
 def stream_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """A table of a folder read as a stream of arriving files.
 
-    The table's files are ``<name>.parquet`` and any later ``<name>.<part>.parquet``.
+    The table is ``<name>.parquet``, a file or a folder of part files, and any later
+    ``<name>.<part>.parquet``.
     """
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}{{,.*}}.parquet")
-            .option("maxFilesPerTrigger", 64).parquet(folder))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
+            .parquet(f"{folder}/{name}{{,.*}}.parquet"))
 
 
 def run_until_caught_up(writer, checkpoint: str):
@@ -82,13 +83,20 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Every batch written under a folder, as one table (empty when none was written yet)."""
     try:
         return spark.read.schema(schema).parquet(root).select(*[c.split()[0] for c in schema.split(", ")])
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+def finish_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Note that a batch's table is written, which may have no rows to tell so."""
+    spark.range(batch_id, batch_id + 1).write.mode("overwrite").parquet(_batch_dir(f"{root}-finished", batch_id))
+
+
 def last_batch(spark: SparkSession, root: str) -> int | None:
-    """The greatest batch id written under a folder, or None."""
-    return read_batches(spark, root, "batch bigint").agg(F.max("batch")).first()[0]
+    """The greatest batch id whose table is written under a folder, or None."""
+    return read_batches(spark, f"{root}-finished", "id bigint").agg(F.max("id")).first()[0]
 
 
 def stream_push(spark: SparkSession, folder: str, target: str, out: str, checkpoint: str) -> DataFrame:
@@ -109,8 +117,9 @@ def stream_push(spark: SparkSession, folder: str, target: str, out: str, checkpo
             _batch_dir(lines_root, batch_id))
         received = read_batches(spark, lines_root, fd.LINES_SCHEMA)
         pf = PushFeed(spark, folder, lines=received)
-        pf.quarantine().write.mode("overwrite").parquet(_batch_dir(quarantine_root, batch_id))
+        PushFeed(spark, folder, lines=batch).quarantine().write.mode("overwrite").parquet(_batch_dir(quarantine_root, batch_id))
         apply_target_feed(pf, target).write.mode("overwrite").parquet(_batch_dir(tables_root, batch_id))
+        finish_batch(spark, tables_root, batch_id)
 
     lines = stream_table(spark, folder, "push_lines", fd.LINES_SCHEMA)
     run_until_caught_up(lines.writeStream.foreachBatch(handle), checkpoint)
@@ -141,6 +150,7 @@ def stream_update_only(spark: SparkSession, folder: str, target: str, out: str,
         received = spark.read.parquet(changes_root).drop("batch")
         ops.push_update(pf.table(target), received, pf.spec(target)).write.mode("overwrite").parquet(
             _batch_dir(tables_root, batch_id))
+        finish_batch(spark, tables_root, batch_id)
 
     lines = stream_table(spark, folder, "push_lines", fd.LINES_SCHEMA)
     run_until_caught_up(lines.writeStream.foreachBatch(handle), checkpoint)

@@ -14,6 +14,7 @@ from rowferry.functions.coerce import (coerce_dates, coerce_integers, coerce_tim
 from rowferry.model import Column
 
 INTEGER_TEXTS = [
+    ("7\n", None), ("0x1F\n", None),
     ("010", 8), ("0x1F", 31), ("#1f", 31), ("-0x10", -16), ("+5", 5), ("0", 0), ("-0", 0), ("7", 7),
     ("0X00ff", 255), ("9223372036854775807", 9223372036854775807), ("-9223372036854775808", -9223372036854775808),
     ("9223372036854775808", None), ("08", None), ("1.0", None), (" 7", None), ("", None), ("0x", None),
@@ -33,6 +34,7 @@ def test_integer_range_by_width(spark):
 
 
 TIMESTAMP_TEXTS = [
+    ("2021-10-12T14:49\n", None), ("2021-10-12T14:49:00+02:00[europe/paris]", None),
     ("2021-10-12T14:49:45+02:00[Europe/Paris]", dt.datetime(2021, 10, 12, 14, 49, 45)),
     ("2021-10-12T14:49", dt.datetime(2021, 10, 12, 14, 49)),
     ("2021-10-12t14:49:45z", dt.datetime(2021, 10, 12, 14, 49, 45)),
@@ -50,6 +52,7 @@ def test_timestamp_texts(spark):
 
 
 DATE_TEXTS = [
+    ("2021-10-12\n", None),
     ("2021-10-12", dt.date(2021, 10, 12)),
     ("2021-10-12T23:49:45.000+02:00", dt.date(2021, 10, 12)),
     ("2021-10-12 23:49", None), ("12-10-2021", None), ("2021-10-12T23:49.5", None),

@@ -14,11 +14,11 @@ from rowferry.plans import feed_jobs
 
 MODES = {"insert", "update", "delete", "upsert", "truncate"}
 CREATING = {"insert", "truncate", "upsert"}
-INTEGER = re.compile(r"^([+-]?)(?:(?:0[xX]|#)0*([0-9a-fA-F]+)|0+([0-7]+)|(0|[1-9][0-9]*))$")
+INTEGER = re.compile(r"^([+-]?)(?:(?:0[xX]|#)0*([0-9a-fA-F]+)|0+([0-7]+)|(0|[1-9][0-9]*))\Z")
 STAMP = re.compile(r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?"
-                   r"(?:([Zz]|[+-]([0-9]{2}):([0-9]{2}))(?:\[([^\[\]]+)\])?)?$")
-DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-DECIMAL = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+                   r"(?:([Zz]|[+-]([0-9]{2}):([0-9]{2}))(?:\[([^\[\]]+)\])?)?\Z")
+DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
+DECIMAL = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?\Z")
 BITS = {"bigint": 64, "int": 32, "smallint": 16}
 
 

@@ -63,3 +63,22 @@ def test_quarantine_stream_neither_loses_nor_repeats(spark, small):
 def test_export_stream_equals_batch_export(spark, small):
     got = feed_stream.stream_export_rental_ndjson(spark, small)
     assert rows_of(got) == rows_of(extracts.export_rental_ndjson(spark, small))
+
+
+def test_export_stream_reads_a_folder_of_part_files_and_resumes(spark, small):
+    folder = tempfile.mkdtemp(prefix="rowferry-stream-")
+    for name in TABLES:
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    out, checkpoint = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="cp-")
+    expected = rows_of(extracts.export_rental_ndjson(spark, small))
+    assert rows_of(feed_stream.stream_export(spark, folder, "rental", out, checkpoint)) == expected
+    assert rows_of(feed_stream.stream_export(spark, folder, "rental", out, checkpoint)) == expected
+
+
+def test_last_batch_counts_though_its_table_is_empty(spark):
+    root = tempfile.mkdtemp(prefix="batches-") + "/tables"
+    assert feed_stream.last_batch(spark, root) is None
+    for batch, rows in ((0, 3), (1, 0)):
+        spark.range(rows).write.parquet(f"{root}/batch={batch}")
+        feed_stream.finish_batch(spark, root, batch)
+    assert feed_stream.last_batch(spark, root) == 1
