@@ -28,6 +28,7 @@ BINS = BANDS * ROWS
 # Sets of up to SHORT shingles find each other by their smallest hashes, of which similar sets share one for certain.
 SHORT = 40
 BLOCK = 200_000  # shingles on each side of a comparison
+SENT = 500_000  # documents' places in comparisons that may go to every task, at most 64 bytes each
 
 # Words are all but blanks; A to Z fold to a to z. The byte 0 is hashed as 255, which UTF-8 never uses.
 WORD_BYTES = np.arange(256, dtype=np.uint8)
@@ -163,12 +164,15 @@ def find_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     sketched = materialize(rows.select("doc_id", F.pandas_udf(sketch, "n long, digest binary, keys array<long>")("text").alias("s"))
                            .select("doc_id", "s.*"), "sketches")
 
-    # Documents with equal sets go on as one.
-    first = sketched.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = materialize(sketched.drop("keys").join(first, "digest", "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "copies")
-    single = sketched.where("size(keys) > 0").join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    # Documents with equal sets go on as one. Repeated sets are written before the join: Spark can then split
+    # the rows of a hot one, and sends a short list to all tasks instead of shuffling the documents.
+    repeated = materialize(sketched.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+                           .where("copies > 1").select("digest", "first"), "repeated-sets")
+    first = F.coalesce("first", "doc_id")
+    copies = materialize(sketched.join(repeated, "digest", "left").select(
+        "doc_id", "n", first.alias("first"), F.when(first == F.col("doc_id"), F.col("keys")).alias("keys")), "copies")
 
-    keyed = single.select("doc_id", F.explode("keys").alias("key"))
+    keyed = copies.select("doc_id", F.explode("keys").alias("key"))
     centres = keyed.groupBy("key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last").drop("last")
     stars = keyed.join(centres, "key").where("doc_id != centre").select("doc_id", "centre").distinct()
     families = connected_components(stars)
@@ -184,9 +188,12 @@ def find_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "
         member.join(weights, ["family", "class"]).withColumn("part", part)
         .select("doc_id", "n", "family", "class", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
         .select("doc_id", "n", F.xxhash64("family", "class", F.least("part", "other"), F.greatest("part", "other")).alias("unit")), "units")
-    tasks = int((units.agg(F.sum("n")).first()[0] or 0) // (2 * BLOCK)) + 1
+    shingles, members = units.agg(F.sum("n"), F.count("*")).first()
+    tasks = (shingles or 0) // (2 * BLOCK) + 1
 
     places = units.groupBy("doc_id").agg(F.collect_list("unit").alias("units"))
+    if members <= SENT:  # else texts and places are shuffled to each other
+        places = F.broadcast(places)
     hashed = rows.join(places, "doc_id").select("doc_id", "units", F.pandas_udf(hashes_of, "binary")("text").alias("hashes"))
     links = (hashed.select("doc_id", "hashes", F.explode("units").alias("unit")).groupBy(F.pmod("unit", F.lit(tasks)).alias("task"))
              .applyInPandas(compare, "doc_id long, root long"))
