@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.model import TableSpec
+from rowferry.session import materialize
 
 
 def _col(name: str) -> SparkColumn:
@@ -172,40 +173,32 @@ def fold_in_order(target: DataFrame, events: DataFrame, spec: TableSpec,
     """The table after key-matched insert, update, delete and upsert changes, in ``_seq`` order.
 
     Per key, only three facts of the ordered history matter: the last delete
-    (``D``); the first insert or upsert after it, which creates the row anew
-    (``C``; with no delete and an existing row the row is never recreated and
+    (``__d``); the first insert or upsert after it, which creates the row anew
+    (``__c``; with no delete and an existing row the row is never recreated and
     later inserts are key violations); and, per column, the last value supplied
-    by an update or upsert after the row's creation. They are computed with
-    partial aggregates over the changes and joined to the target once, so the
-    result equals replaying every change row by row, in any partitioning.
-    A target with repeated keys (an extract holding copies) gets each copy
-    updated alike.
+    by an update or upsert (``__b_<column>``), which counts on a recreated row
+    only if it came after the creation. The result equals replaying every
+    change row by row, in any partitioning. The last deletes are written first,
+    so that Spark knows their size and can split a hot key's changes in the
+    join; all else is one partial aggregate over the changes. A target with
+    repeated keys (an extract holding copies) gets each copy updated alike.
     """
     defaults = defaults or {}
     keys = list(spec.keys)
     payload = [c for c in spec.names if c not in keys]
     live = events.where(_keys_set(keys))
-    mode = F.col("mode")
-    last_delete = live.groupBy(*[_col(k) for k in keys]).agg(
-        F.max(F.when(mode == "delete", F.col("_seq"))).alias("__d"))
-    with_d = live.join(last_delete, keys)
-    after_d = F.col("__d").isNull() | (F.col("_seq") > F.col("__d"))
-    creation = with_d.groupBy(*[_col(k) for k in keys]).agg(
-        F.min(F.when(mode.isin(*CREATING) & after_d, F.col("_seq"))).alias("__c"))
-    with_c = with_d.join(creation, keys)
-    seq = F.col("_seq")
-    aggs = [F.max("__d").alias("__d"), F.max("__c").alias("__c")]
+    mode, seq = F.col("mode"), F.col("_seq")
+    deletes = materialize(live.where(mode == "delete").groupBy(*[_col(k) for k in keys]).agg(F.max(seq).alias("__d")),
+                          "last-deletes")
+    creates = mode.isin(*CREATING) & (F.col("__d").isNull() | (seq > F.col("__d")))
+    creation = F.struct(seq.alias("__seq"), F.col("_fields").alias("__fields"), *[_col(c) for c in payload])
+    aggs = [F.max("__d").alias("__d"), F.min_by(creation, F.when(creates, seq)).alias("__c")]
     for c in payload:
-        supplied = _supplied(c)
-        # Values on a row that was there from the start and never deleted.
-        aggs.append(F.max_by(F.struct(_col(c).alias("v")), F.when(supplied & mode.isin(*MODIFYING), seq))
-                    .alias(f"__b_{c}"))
-        # Values on a row (re)created at __c: its creating change, then later modifications.
-        fresh = supplied & (seq >= F.col("__c")) & (mode.isin(*MODIFYING) | (seq == F.col("__c")))
-        aggs.append(F.max_by(F.struct(_col(c).alias("v")), F.when(fresh, seq)).alias(f"__a_{c}"))
-    net = with_c.groupBy(*[_col(k) for k in keys]).agg(*aggs)
-    net = net.select(*[_col(k).alias(f"__k_{k}") for k in keys], "__d", "__c",
-                     *[f"__b_{c}" for c in payload], *[f"__a_{c}" for c in payload], F.lit(True).alias("__new"))
+        aggs.append(F.max_by(F.struct(_col(c).alias("v"), seq.alias("seq")),
+                             F.when(_supplied(c) & mode.isin(*MODIFYING), seq)).alias(f"__b_{c}"))
+    net = live.join(deletes, keys, "left").groupBy(*[_col(k) for k in keys]).agg(*aggs)
+    net = net.select(*[_col(k).alias(f"__k_{k}") for k in keys], "__d", "__c", *[f"__b_{c}" for c in payload],
+                     F.lit(True).alias("__new"))
     tagged = target.select(*[_col(c) for c in spec.names], F.lit(True).alias("__old"))
     cond = reduce(lambda a, b: a & b, [tagged[f"`{k}`"] == net[f"__k_{k}"] for k in keys])
     joined = tagged.join(net, cond, "full")
@@ -218,10 +211,12 @@ def fold_in_order(target: DataFrame, events: DataFrame, spec: TableSpec,
         if c.name in keys:
             value = F.when(old, tagged[f"`{c.name}`"]).otherwise(F.col(f"__k_{c.name}"))
         else:
-            b, a = F.col(f"__b_{c.name}"), F.col(f"__a_{c.name}")
+            b, first = F.col(f"__b_{c.name}"), F.col("__c")
             default = defaults.get(c.name, F.lit(None)).cast(c.type_name)
             value = (F.when(untouched, tagged[f"`{c.name}`"])
                      .when(kept, F.when(b.isNotNull(), b["v"]).otherwise(tagged[f"`{c.name}`"]))
-                     .otherwise(F.when(a.isNotNull(), a["v"]).otherwise(default)))
+                     .when(b["seq"] >= first["__seq"], b["v"])
+                     .when(F.array_contains(first["__fields"], c.name), first[c.name])
+                     .otherwise(default))
         out.append(value.cast(c.type_name).alias(c.name))
     return joined.where(untouched | kept | created).select(*out)
