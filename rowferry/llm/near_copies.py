@@ -10,6 +10,7 @@ each document with all others of like size, in blocks that bound a task's work.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -152,6 +153,42 @@ def compare(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": ids, "root": ids[root]})[ids != ids[root]]
 
 
+def stars_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Link the sets of each run of equal keys to the run's first. The task's first and last run may go on in
+    other tasks: their first sets are returned with their keys."""
+    key = centre = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        keys, sets = batch.key.to_numpy(), batch.set.to_numpy()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        centres = sets[starts]
+        if key is None:
+            yield pd.DataFrame({"set": centres[:1], "centre": centres[:1], "open": keys[:1]})
+        elif key == keys[0]:
+            centres[0] = centre
+        key, centre = keys[-1], centres[-1]
+        links = pd.DataFrame({"set": sets, "centre": np.repeat(centres, np.diff(np.append(starts, len(keys))))})
+        yield links[links.set != links.centre].drop_duplicates().assign(open=None)
+    if key is not None:
+        yield pd.DataFrame({"set": [centre], "centre": [centre], "open": [key]})
+
+
+def bucket_stars(keyed: DataFrame) -> DataFrame:
+    """Links (set, centre) that connect all sets with a common key, from rows of ``doc_id``, ``set`` and ``keys``.
+
+    Keys are sorted over all tasks, in one shuffle. Rows of a hot key spread over several tasks, also those of
+    one set, by a part of their document's hash.
+    """
+    rows = keyed.select("set", F.pmod(F.xxhash64("doc_id"), F.lit(1024)).alias("part"), F.explode("keys").alias("key"))
+    stars = materialize(rows.repartitionByRange("key", "part").sortWithinPartitions("key", "set").select("key", "set")
+                        .mapInPandas(stars_in_order, "set long, centre long, open long"), "stars")
+    # At most two rows of each task are open.
+    ends = stars.where("open is not null").select("open", "set")
+    joined = ends.join(ends.groupBy("open").agg(F.min("set").alias("centre")), "open").where("set != centre")
+    return stars.where("open is null").select("set", "centre").union(joined.select("set", "centre")).distinct()
+
+
 def find_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Link documents whose shingle sets have at least 85 percent of their union in common; one row for each.
 
@@ -165,20 +202,16 @@ def find_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "
                            .select("doc_id", "s.*"), "sketches")
 
     # Documents with equal sets go on as one. Repeated sets are written before the join: Spark can then split
-    # the rows of a hot one, and sends a short list to all tasks instead of shuffling the documents.
+    # the rows of a hot one.
     repeated = materialize(sketched.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
                            .where("copies > 1").select("digest", "first"), "repeated-sets")
-    first = F.coalesce("first", "doc_id")
-    copies = materialize(sketched.join(repeated, "digest", "left").select(
-        "doc_id", "n", first.alias("first"), F.when(first == F.col("doc_id"), F.col("keys")).alias("keys")), "copies")
-
-    keyed = copies.select("doc_id", F.explode("keys").alias("key"))
-    centres = keyed.groupBy("key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last").drop("last")
-    stars = keyed.join(centres, "key").where("doc_id != centre").select("doc_id", "centre").distinct()
-    families = connected_components(stars)
+    copies = materialize(sketched.select("doc_id", "n", "digest").join(repeated, "digest", "left").select(
+        "doc_id", "n", F.coalesce("first", "doc_id").alias("first"), F.xxhash64("digest").alias("set")), "copies")
+    families = connected_components(bucket_stars(sketched.select("doc_id", F.xxhash64("digest").alias("set"), "keys")))
 
     # Similar sets are of like size: each document meets those of its own size class and of the next.
-    member = (families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")).join(copies.select("doc_id", "n"), "doc_id")
+    member = (copies.where("doc_id = first").join(families.select(F.col("id").alias("set"), F.col("component").alias("family")), "set")
+              .select("doc_id", "n", "family")
               .withColumn("size_class", F.floor(F.log("n") / -np.log(SIMILAR / 100 - 0.01)))
               .select("*", F.explode(F.array(F.col("size_class"), F.col("size_class") - 1)).alias("class")))
     weights = (member.groupBy("family", "class").agg(F.sum("n").alias("weight"), F.count("*").alias("members")).where("members > 1")
