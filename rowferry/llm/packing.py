@@ -32,7 +32,8 @@ STEP_TOKENS = 16 * 2048
 PORTION = 4_000_000  # tokens held at once
 CACHED_WORDS = 1_000_000
 # A sign between a letter and a blank is a word of its own to the tokenizer.
-LONE_SIGN = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])([.,])(?=[ \n]|\Z)")
+LONE_SIGN = re.compile(r"[.,](?=[ \n]|\Z)(?<=[A-Za-zÀ-ÖØ-öø-ÿ].)")
+TOGETHER = 500  # new words given to the tokenizer as one text
 
 PIECES = ("doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "context int, step_id long")
@@ -45,7 +46,7 @@ def words_of(text: str) -> list[str]:
         text = text.lower()  # elsewhere lower case can depend on a letter's neighbours
     except UnicodeEncodeError:
         pass
-    return LONE_SIGN.sub(r" \1", text).replace("\n", " ").split(" ")
+    return LONE_SIGN.sub(r" \g<0>", text).replace("\n", " ").split(" ")
 
 
 class WordEncoder:
@@ -58,21 +59,34 @@ class WordEncoder:
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        self.nul = self.tokenizer.encode("\0", add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
         self.words = Numbering()
         self.ids, self.sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
 
+    def add(self, words: list[str]) -> None:
+        """Encode new words. They go to the tokenizer as one text, with NUL after each, unless one holds a NUL."""
+        text = "".join([f"{word} \0 " for word in words])
+        if text.count("\0") == len(words) and len(self.nul) == 1:
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            between = ids == self.nul[0]
+            self.ids.append(ids[~between])
+            self.sizes.append(np.diff(np.flatnonzero(between), prepend=-1) - 1)
+        else:
+            encoded = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            self.ids += [np.array(ids, np.uint32) for ids in encoded]
+            self.sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with END after them."""
         if len(self.words) > CACHED_WORDS:
             self.forget()
         numbers = [self.words.of(words_of(text)) for text in texts]
-        if new := self.words.take_new():
-            encoded = [x.ids for x in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            self.sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-            self.ids.append(np.fromiter((i for ids in encoded for i in ids), np.uint32, int(self.sizes[-1].sum())))
+        new = self.words.take_new()
+        for start in range(0, len(new), TOGETHER):
+            self.add(new[start:start + TOGETHER])
         ids, sizes = np.concatenate(self.ids), np.concatenate(self.sizes)
         self.ids, self.sizes = [ids], [sizes]
         starts = np.cumsum(sizes) - sizes
