@@ -17,7 +17,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column as SparkColumn
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.model import TableSpec
@@ -220,3 +220,35 @@ def fold_in_order(target: DataFrame, events: DataFrame, spec: TableSpec,
                      .otherwise(default))
         out.append(value.cast(c.type_name).alias(c.name))
     return joined.where(untouched | kept | created).select(*out)
+
+
+def count_in_order(target: DataFrame, events: DataFrame, keys) -> DataFrame:
+    """How the requests of an ordered history fare: ``request_id``, ``violations``, ``unmatched``, ``affected``.
+
+    ``events`` are changes in ``_seq`` order with ``request_id`` and ``mode`` (insert, update, delete or upsert;
+    one for each request) that match on ``keys``. An insert whose key is present is a violation; an update or
+    delete that finds no row is unmatched, also if its key is NULL. ``affected`` counts the target rows added,
+    changed or removed, each once for a request. A request's changes of a key are first reduced to one row, so
+    that a hot key costs a row for each request, and only the target's rows with changed keys are counted.
+    """
+    keys = list(keys)
+    by_key = [_col(k) for k in keys]
+    mode = F.col("mode")
+    steps = events.groupBy("request_id", "mode", *by_key).agg(F.count(F.lit(1)).alias("__lines"), F.min("_seq").alias("__seq"))
+    found = (target.select(*by_key).join(steps.select(*by_key).distinct(), keys, "left_semi")
+             .groupBy(*by_key).agg(F.count(F.lit(1)).alias("__rows")))
+    earlier = Window.partitionBy(*by_key).orderBy("__seq").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (steps.withColumn("__last", F.last(F.when(mode != "update", mode), ignorenulls=True).over(earlier))
+             .withColumn("__deleted", F.coalesce(F.max(mode == "delete").over(earlier), F.lit(False))))
+    at_first = F.coalesce("__rows", F.lit(0))
+    present = (F.when(F.col("__last").isNull(), at_first).when(F.col("__last") == "delete", 0)
+               .when(F.col("__deleted"), 1).otherwise(F.greatest(at_first, F.lit(1))))
+    lines, rows, keyed = F.col("__lines"), F.col("__present"), _keys_set(keys)
+    judged = steps.join(found, keys, "left").withColumn("__present", F.when(keyed, present).otherwise(0))
+    violations = F.when((mode == "insert") & keyed, F.when(rows > 0, lines).otherwise(lines - 1)).otherwise(0)
+    unmatched = (F.when(mode.isin("update", "delete") & (rows == 0), lines)
+                 .when(mode == "delete", lines - 1).otherwise(0))
+    affected = (F.when(mode.isin("update", "delete"), rows).when(~keyed, 0)
+                .when(mode == "upsert", F.greatest(rows, F.lit(1))).otherwise((rows == 0).cast("int")))
+    return judged.groupBy("request_id").agg(F.sum(violations).alias("violations"), F.sum(unmatched).alias("unmatched"),
+                                            F.sum(affected).alias("affected"))

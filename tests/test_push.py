@@ -148,3 +148,32 @@ def test_copies_updated_alike(spark):
                                      (3, None, "q", None, ["k", "b"], 2, "update")], CHANGE_SCHEMA + ", mode string")
     got = sorted(tuple(r) for r in ops.fold_in_order(target, changes, SPEC).collect())
     assert got == [(1, 1, "z", None), (1, 1, "z", None), (2, 2, "b", None)]
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_request_counts_match_replay(spark, seed):
+    rng = random.Random(2000 + seed)
+    copies = {k: rng.choice([0, 1, 1, 3]) for k in range(1, 9)}
+    target = [(k,) for k, n in copies.items() for _ in range(n)]
+    modes = [rng.choice(["insert", "update", "delete", "upsert"]) for _ in range(12)]
+    events = [(r, r * 100 + line, modes[r], rng.choice([None, *range(1, 12)])) for r in range(12) for line in range(rng.randint(1, 9))]
+    expected = {}
+    for r, mode in enumerate(modes):
+        violations = unmatched = 0
+        touched = {}
+        for k in (e[3] for e in events if e[0] == r):
+            rows = copies.get(k, 0)
+            if mode in ("update", "delete"):
+                unmatched += not rows
+                touched[k] = max(touched.get(k, 0), rows)
+                if mode == "delete":
+                    copies[k] = 0
+            elif k is not None:
+                violations += mode == "insert" and rows > 0
+                if not rows or mode == "upsert":
+                    copies[k] = max(rows, 1)
+                    touched[k] = copies[k]
+        expected[r] = (violations, unmatched, sum(touched.values()))
+    found = ops.count_in_order(spark.createDataFrame(target, "k long"),
+                               spark.createDataFrame(events, "request_id long, _seq long, mode string, k long").repartition(3), ["k"])
+    assert {r.request_id: (r.violations, r.unmatched, r.affected) for r in found.collect()} == expected
