@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 from rowferry.llm.components import connected_components
-from rowferry.llm.near_copies import find_near_copies
+from rowferry.llm.near_copies import bucket_stars, find_near_copies
 from rowferry.llm.near_vectors import link_vectors
 
 
@@ -71,3 +71,10 @@ def test_vectors_equal_brute_force(spark):
     expected = smallest_reachable([r[0] for r in rows], links)
     assert {k: r.component_id for k, r in found.items()} == expected
     assert {k: r.n_links for k, r in found.items()} == {r[0]: sum(r[0] in link for link in links) for r in rows}
+
+
+def test_a_key_spread_over_many_tasks_links_all_its_sets(spark):
+    rows = [(i, i % 700, [5, 1000 + i % 700 // 2]) for i in range(3000)] + [(5000, 800, [7]), (5001, 801, [8, 9]), (5002, 802, [])]
+    stars = bucket_stars(spark.createDataFrame(rows, "doc_id long, set long, keys array<long>").repartition(5))
+    found = {r.id: r.component for r in connected_components(stars).collect()}
+    assert found == dict.fromkeys(range(700), 0)
