@@ -38,8 +38,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-copies."""
-    gone = near_copies.find_near_copies(docs).where(~F.col("kept")).select("doc_id")
+    """Keep the document with the smallest doc_id of each group of near-copies, similar by 80 percent or more."""
+    gone = near_copies.find_near_copies(docs, similar=80).where(~F.col("kept")).select("doc_id")
     return docs.select(COLUMNS).join(gone, "doc_id", "left_anti")
 
 

@@ -81,4 +81,4 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, and which document stays of each."""
-    return near_copies.find_near_copies(read_documents(spark, folder))
+    return near_copies.find_near_copies(read_documents(spark, folder), similar=85)

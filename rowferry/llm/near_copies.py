@@ -10,6 +10,7 @@ each document with all others of like size, in blocks that bound a task's work.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,9 +24,8 @@ from rowferry.llm.texts import blocks, bound_batches, hashed_words, mix, ragged
 from rowferry.session import materialize
 
 SHINGLE = 5
-SIMILAR = 85  # percent of the union that the intersection must hold
-BANDS, ROWS = 36, 8  # two sets of that similarity share no band once in 90,000 times
-BINS = BANDS * ROWS
+ROWS = 8  # bins in each band
+MISSED = 1 / 90_000  # how often two sets that are just similar enough may share no band
 # Sets of up to SHORT shingles find each other by their smallest hashes, of which similar sets share one for certain.
 SHORT = 40
 BLOCK = 200_000  # shingles on each side of a comparison
@@ -59,22 +59,27 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     return sets
 
 
+def bands_for(similar: int) -> int:
+    """The bands that sets of this similarity, in percent, need to share one but for MISSED."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (similar / 100) ** ROWS))
+
+
 @lru_cache(maxsize=1)
-def _draws() -> np.ndarray:
+def _draws(bins: int) -> np.ndarray:
     """For each attempt (rows), the bin that each empty bin asks."""
-    return np.random.default_rng(11).integers(0, BINS, (4096, BINS))
+    return np.random.default_rng(11).integers(0, bins, (4096, bins))
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
+def signatures(sets: list[np.ndarray], n_bins: int) -> np.ndarray:
     """The smallest hash in each bin of each set; none may be empty."""
-    values = np.zeros((len(sets), BINS), np.uint64)
-    full = np.zeros((len(sets), BINS), bool)
+    values = np.zeros((len(sets), n_bins), np.uint64)
+    full = np.zeros((len(sets), n_bins), bool)
     for k, own in enumerate(sets):
-        bins = ((own >> np.uint64(32)) * np.uint64(BINS)) >> np.uint64(32)  # in order, as the hashes are
+        bins = ((own >> np.uint64(32)) * np.uint64(n_bins)) >> np.uint64(32)  # in order, as the hashes are
         first = np.flatnonzero(np.append(True, bins[1:] != bins[:-1]))
         values[k, bins[first]], full[k, bins[first]] = own[first], True
     row, empty = np.nonzero(~full)
-    draws, attempt = _draws(), 0
+    draws, attempt = _draws(n_bins), 0
     while len(row):
         asked = draws[attempt % len(draws), empty]
         got = full[row, asked]
@@ -83,29 +88,31 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return values
 
 
-def bucket_keys(sets: list[np.ndarray]) -> list[np.ndarray]:
+def bucket_keys(sets: list[np.ndarray], similar: int) -> list[np.ndarray]:
     """Keys of which similar sets share at least one, but for equal sets, which need none."""
+    n_bands = bands_for(similar)
     keys = [[] for _ in sets]
     banded = [k for k, own in enumerate(sets) if len(own) > SHORT]
     if banded:
-        bands = signatures([sets[k] for k in banded]).reshape(len(banded), BANDS, ROWS)
+        bands = signatures([sets[k] for k in banded], n_bands * ROWS).reshape(len(banded), n_bands, ROWS)
         salts = np.arange(1, ROWS + 1, dtype=np.uint64)
-        mixed = mix(mix(bands + salts).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
+        mixed = mix(mix(bands + salts).sum(axis=2) + np.arange(n_bands, dtype=np.uint64))
         for k, own in zip(banded, mixed, strict=True):
             keys[k].append(own)
     for k, own in enumerate(sets):
         # A set may differ from a similar one in fewer hashes than this, so one of its smallest is shared.
-        if SHINGLE < len(own) <= SHORT * 100 // SIMILAR + 1:
-            keys[k].append(mix(own[:len(own) - -(-SIMILAR * len(own) // 100) + 1] ^ np.uint64(0xC0FFEE)))
+        # Still smaller sets are similar only to equal ones.
+        if similar <= (100 - similar) * len(own) and len(own) <= SHORT * 100 // similar + 1:
+            keys[k].append(mix(own[:len(own) - -(-similar * len(own) // 100) + 1] ^ np.uint64(0xC0FFEE)))
     return [np.concatenate(own).astype(np.int64) if own else np.zeros(0, np.int64) for own in keys]
 
 
-def sketch(texts: pd.Series) -> pd.DataFrame:
+def sketch(texts: pd.Series, similar: int) -> pd.DataFrame:
     rows = []
     for block in blocks(texts):
         sets = shingle_sets(block)
         rows += [(len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), keys)
-                 for own, keys in zip(sets, bucket_keys(sets), strict=True)]
+                 for own, keys in zip(sets, bucket_keys(sets, similar), strict=True)]
     return pd.DataFrame(rows, columns=["n", "digest", "keys"])
 
 
@@ -113,7 +120,7 @@ def hashes_of(texts: pd.Series) -> pd.Series:
     return pd.Series([own.tobytes() for block in blocks(texts) for own in shingle_sets(block)], dtype=object)
 
 
-def similar_sets(sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
+def similar_sets(sets: list[np.ndarray], groups: np.ndarray, similar: int) -> np.ndarray:
     """For each set the first that it is connected with by links between similar sets of the same group."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -137,7 +144,7 @@ def similar_sets(sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
         common = np.bincount(shared - low)
         others = np.flatnonzero(common)
         common, others = common[others], others + low
-        others = others[100 * common >= SIMILAR * (sizes[k] + sizes[others] - common)]
+        others = others[100 * common >= similar * (sizes[k] + sizes[others] - common)]
         if len(others):
             joined = np.unique(root[np.append(others, k)])
             if len(joined) > 1:
@@ -145,11 +152,11 @@ def similar_sets(sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
     return root
 
 
-def compare(rows: pd.DataFrame) -> pd.DataFrame:
+def compare(rows: pd.DataFrame, similar: int) -> pd.DataFrame:
     """Links (doc_id, root) between documents of the same unit, one at most for each."""
     rows = rows.sort_values(["unit", "doc_id"], kind="stable")
     ids = rows.doc_id.to_numpy()
-    root = similar_sets([np.frombuffer(x, np.uint64) for x in rows.hashes], rows.unit.to_numpy())
+    root = similar_sets([np.frombuffer(x, np.uint64) for x in rows.hashes], rows.unit.to_numpy(), similar)
     return pd.DataFrame({"doc_id": ids, "root": ids[root]})[ids != ids[root]]
 
 
@@ -189,16 +196,26 @@ def bucket_stars(keyed: DataFrame) -> DataFrame:
     return stars.where("open is null").select("set", "centre").union(joined.select("set", "centre")).distinct()
 
 
-def find_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Link documents whose shingle sets have at least 85 percent of their union in common; one row for each.
+def find_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similar: int = 85) -> DataFrame:
+    """Link documents whose shingle sets have at least ``similar`` percent of their union in common; one row for each.
 
     Returns doc_id, ``n_shingles``, ``component_id`` (smallest doc_id reachable by links) and ``kept``
     (whether it is its own). Whole texts count. Documents with null text or without words have no shingles
     and link with nothing; documents with equal sets always link, also the shortest.
+    ``similar`` is from 70 to 99: the lower it is, the more keys each document needs.
     """
+    if not 70 <= similar <= 99:
+        raise ValueError("similar must be from 70 to 99 percent")
+
+    def sketched_texts(texts: pd.Series) -> pd.DataFrame:
+        return sketch(texts, similar)
+
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        return compare(rows, similar)
+
     bound_batches(documents.sparkSession)
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    sketched = materialize(rows.select("doc_id", F.pandas_udf(sketch, "n long, digest binary, keys array<long>")("text").alias("s"))
+    sketched = materialize(rows.select("doc_id", F.pandas_udf(sketched_texts, "n long, digest binary, keys array<long>")("text").alias("s"))
                            .select("doc_id", "s.*"), "sketches")
 
     # Documents with equal sets go on as one. Repeated sets are written before the join: Spark can then split
@@ -212,7 +229,7 @@ def find_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     # Similar sets are of like size: each document meets those of its own size class and of the next.
     member = (copies.where("doc_id = first").join(families.select(F.col("id").alias("set"), F.col("component").alias("family")), "set")
               .select("doc_id", "n", "family")
-              .withColumn("size_class", F.floor(F.log("n") / -np.log(SIMILAR / 100 - 0.01)))
+              .withColumn("size_class", F.floor(F.log("n") / -np.log(similar / 100 - 0.01)))
               .select("*", F.explode(F.array(F.col("size_class"), F.col("size_class") - 1)).alias("class")))
     weights = (member.groupBy("family", "class").agg(F.sum("n").alias("weight"), F.count("*").alias("members")).where("members > 1")
                .select("family", "class", F.ceil(F.col("weight") / BLOCK).cast("int").alias("parts")))
@@ -229,7 +246,7 @@ def find_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "
         places = F.broadcast(places)
     hashed = rows.join(places, "doc_id").select("doc_id", "units", F.pandas_udf(hashes_of, "binary")("text").alias("hashes"))
     links = (hashed.select("doc_id", "hashes", F.explode("units").alias("unit")).groupBy(F.pmod("unit", F.lit(tasks)).alias("task"))
-             .applyInPandas(compare, "doc_id long, root long"))
+             .applyInPandas(compared, "doc_id long, root long"))
     groups = connected_components(links)
     return (copies.join(groups.withColumnRenamed("id", "first"), "first", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))

@@ -6,7 +6,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 
+import corpus_pipeline
 from rowferry.llm.components import connected_components
 from rowferry.llm.near_copies import bucket_stars, find_near_copies
 from rowferry.llm.near_vectors import link_vectors
@@ -39,7 +41,8 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_copies_equal_brute_force(documents, odd_texts):
+@pytest.mark.parametrize("similar", [85, 80])
+def test_near_copies_equal_brute_force(documents, odd_texts, similar):
     rng = random.Random(4)
     texts = [*odd_texts, "a\x00b c d", "A\x00B c d"]
     for length in (6, 9, 14, 30, 60, 400):
@@ -49,16 +52,26 @@ def test_near_copies_equal_brute_force(documents, odd_texts):
             for _ in range(edits):
                 copy[rng.choice([0, -1, rng.randrange(length)])] = f"e{rng.randrange(10 ** 6)}"
             texts.append(" ".join(copy))
+    for length in (8, 9, 24, 44, 45, 54, 104, 504):  # and a text with a fifth or sixth more shingles
+        words = [f"v{rng.randrange(10 ** 6)}" for _ in range(length + length // 4)]
+        texts += [" ".join(words[:size]) for size in (length, length + (length - 4) // 4, length + (length - 4) // 5)]
     sets = [shingles(t) for t in texts]
     links = [(i, j) for i in range(len(sets)) for j in range(i) if sets[i] and sets[j]
-             and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+             and 100 * len(sets[i] & sets[j]) >= similar * len(sets[i] | sets[j])]
     expected = smallest_reachable(range(len(texts)), links)
-    rows = find_near_copies(documents(texts)).collect()
+    rows = find_near_copies(documents(texts), similar=similar).collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), expected[row.doc_id], expected[row.doc_id] == row.doc_id)
 
 
+def test_the_corpus_keeps_one_of_two_documents_similar_by_four_fifths(spark):
+    words = [f"w{n}" for n in range(129)]
+    rows = [(k, " ".join(words[:size]), "en", "web", size) for k, size in enumerate((104, 129, 52))]  # 100, 125 and 48 shingles
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(6, 16))
