@@ -10,12 +10,35 @@ from rowferry.session import materialize
 
 MASK = "[secret]"
 
-# Runs of 12 or more letters, digits and base64 signs that hold a digit.
-CANDIDATE = (r"[0-9]", r"(?:\G|(?<![A-Za-z0-9_+/=-]))(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{12,}+")
-# What is taken for proof when there are no reviewed findings: formats that only credentials have, and
-# values given to a name of a credential; and against it, hosts, paths, plain numbers and dates.
-CERTAIN = (r"^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-.{10,}|AIza[A-Za-z0-9_-]{35}|sk_live_.{16,})$")
-NAMED = r'(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|credential)s? *[=:] *["\u0027]?'
+# Formats that only credentials have.
+FORMATS = (r"(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}+|xox[abprs]-[A-Za-z0-9-]{10,}+|AIza[A-Za-z0-9_-]{35}"
+           r"|sk_live_[A-Za-z0-9]{16,}+)(?![A-Za-z0-9])")
+# The name of a credential with the sign that gives it a value, and the value's opening quote.
+NAMED = (r"(?i:password|passwd|pwd|passphrase|secret|token|api[_ -]?key|access[_ -]?key|secret[_ -]?key|private[_ -]?key|credential)"
+         r"(?i:s?)\\?[\x22\x27]? *(?:=>|:=|[=:]) *+(?:\\?[\x22\x27])?+")
+# A quoted value ends at its quote. Others end at a blank, at an escaped quote, before the next assignment of a list
+# (a=b&c=d), or before signs that close a sentence or bracket.
+VALUE = (r"(?:(?<=[^\\]\x22)(?:[^\x22\\\n]|\\.)++(?=\x22)|(?<=[^\\]\x27)(?:[^\x27\\\n]|\\.)++(?=\x27)|(?![\x22\x27])"
+         r"(?:(?!\\[\x22\x27]|[&;,][A-Za-z_]++[=:]|[.,;:)\]}>\x22\x27]{1,8}+(?:\s|\z))\S)++)")
+# Credentials by their format, values by their name, and runs of 12 or more letters, digits and base64 signs that
+# hold a digit. Runs stop before a name, so that its value is found whole.
+RUN = rf"(?:\G|(?<![A-Za-z0-9_+/=-]))(?=[A-Za-z_+/=-]*+[0-9])(?:(?!{NAMED})[A-Za-z0-9_+/=-]){{12,}}+"
+CANDIDATE = (rf"[0-9]|AKIA|xox|AIza|sk_live_|gh[pousr]_|{NAMED}", rf"{NAMED}{VALUE}|(?<![A-Za-z0-9]){FORMATS}|{RUN}")
+
+WORD = r"^[A-Za-z]?[a-z]*$"
+# Values that name or count something: small numbers, placeholders, calls and constants.
+HARMLESS = r"^([0-9]{1,5}|\$\{.*|<.*>|\*+|[A-Za-z_][A-Za-z0-9_.]*\(.*|(?i:none|null|true|false))$"
+
+
+def quoted(pattern: str) -> str:
+    """The pattern as an SQL literal."""
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# What is taken for proof when there are no reviewed findings: a credential's format, or a value given to its name,
+# but for harmless ones and words that a sentence goes on from ("the secret: be kind").
+PROOF = (f"(x.match rlike {quoted(f'^{FORMATS}$')} or x.before rlike {quoted(f'{NAMED}$')} and not x.match rlike {quoted(HARMLESS)} "
+         f"and not (x.match rlike {quoted(WORD)} and x.before rlike ': *$' and x.after rlike '^,? +[a-z]'))")
 
 # What the forest sees of a finding x: the string, the text on both sides of it, and its document's path.
 FEATURES = {
@@ -38,12 +61,11 @@ def findings(documents: DataFrame, text: str = "text", path: str | None = None)
     """Add ``findings``: every candidate of the text with its place, 24 characters on both sides, and the path."""
     filled = documents.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     where = f"cast({path} as string)" if path else "cast(null as string)"
-    # A name and its value may form one run (password=...): the value is what follows the name.
+    # A name is found together with its value: the value is what follows the name.
+    value = f"regexp_replace(x.match, {quoted(f'^{NAMED}')}, '')"
     return (filled.withColumn("_found", spans_in("_text", *CANDIDATE))
-            .withColumn("_found", F.expr(f"""transform(_found, x -> struct(
-                regexp_replace(x.match, '{NAMED}', '') as match,
-                x.end - length(regexp_replace(x.match, '{NAMED}', '')) as start, x.end))"""))
-            .withColumn("findings", F.expr(f"""transform(filter(_found, x -> length(x.match) >= 8), x -> struct(
+            .withColumn("_found", F.expr(f"transform(_found, x -> struct({value} as match, x.end - length({value}) as start, x.end))"))
+            .withColumn("findings", F.expr(f"""transform(_found, x -> struct(
                 x.match, x.start, x.end, substring(_text, greatest(1, x.start - 23), least(24, x.start)) as before,
                 substring(_text, x.end + 1, 24) as after, {where} as path))"""))
             .drop("_text", "_found"))
@@ -51,8 +73,7 @@ def findings(documents: DataFrame, text: str = "text", path: str | None = None)
 
 def label_by_format(found: DataFrame) -> DataFrame:
     """Labelled findings for tables without reviewed ones: label 1 where format or name prove a secret, else 0."""
-    proof = F.col("match").rlike(CERTAIN) | F.col("before").rlike(NAMED + "$")
-    return found.select(F.explode("findings").alias("x")).select("x.*").withColumn("label", proof.cast("int"))
+    return found.select(F.explode("findings").alias("x")).withColumn("label", F.expr(f"int({PROOF})")).select("x.*", "label")
 
 
 def fit_secrets(labelled: DataFrame, samples: int = 2000) -> str | None:
@@ -60,19 +81,26 @@ def fit_secrets(labelled: DataFrame, samples: int = 2000) -> str | None:
     return random_forest(labelled.select("label", F.struct("match", "before", "after", "path").alias("x")), FEATURES, samples)
 
 
-def secrets_of(model: str | None, threshold: float = 0.5) -> Column:
+def secrets_of(model: str | None, threshold: float = 0.5, reviewed: bool = False) -> Column:
     """The findings that are secrets, as structs (match, start, end, score).
 
-    Without a model, those proved by their format or name, with score 1.
+    Unless the model learnt from reviewed findings, those proved by their format or name have score 1 whatever it
+    says: a table with long tokens only would teach it that short passwords are none.
     """
-    proof = f"double(int(x.match rlike '{CERTAIN}' or x.before rlike '{NAMED}$'))"
-    return F.expr(f"filter(transform(findings, x -> struct(x.match, x.start, x.end, {model or proof} as score)), x -> x.score >= {threshold}D)")
+    proof = f"double(int({PROOF}))"
+    score = proof if model is None else model if reviewed else f"greatest({proof}, {model})"
+    return F.expr(f"filter(transform(findings, x -> struct(x.match, x.start, x.end, {score} as score)), x -> x.score >= {threshold}D)")
 
 
 def masked(text: str, secrets: str) -> Column:
-    """The text with every occurrence of its secrets masked, longest first; null stays null."""
-    return F.expr(f"aggregate(array_sort(transform({secrets}, x -> struct(-length(x.match) as size, x.match))), {text}, "
-                  f"(done, x) -> replace(done, x.match, '{MASK}'))")
+    """The text with its secrets masked, longest first; null stays null.
+
+    Every occurrence is masked, but of plain words and of fewer than 8 signs only those behind a credential's name.
+    """
+    behind = f"concat({quoted(f'({NAMED})')}, regexp_replace(x.match, {quoted(r'([^A-Za-z0-9])')}, {quoted(r'\\$1')}))"
+    return F.expr(f"aggregate(array_sort(transform({secrets}, x -> struct(-length(x.match) as size, x.match))), {text}, (done, x) -> "
+                  f"if(length(x.match) < 8 or x.match rlike {quoted(WORD)}, regexp_replace(done, {behind}, '$1{MASK}'), "
+                  f"replace(done, x.match, '{MASK}')))")
 
 
 def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, path: str | None = None, doc_id: str = "doc_id",
@@ -86,5 +114,5 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, path:
     narrow = documents.select(*[c.alias(name) for name, c in columns.items()])
     found = materialize(findings(narrow, path="path" if path else None).select("doc_id", "findings"), "secret-findings")
     model = fit_secrets(label_by_format(found) if labelled is None else labelled)
-    return (found.select("doc_id", F.size("findings").cast("long").alias("n_findings"), secrets_of(model).alias("secrets"))
+    return (found.select("doc_id", F.size("findings").cast("long").alias("n_findings"), secrets_of(model, reviewed=labelled is not None).alias("secrets"))
             .select("doc_id", "n_findings", F.size("secrets").cast("long").alias("n_secrets"), "secrets"))
