@@ -1,10 +1,25 @@
-"""Licence scan: parts of a text compared with licence templates by the Dice coefficient of their word pairs."""
+"""Licence scan: runs of a text's lines compared with licence templates by the Dice coefficient of their word pairs."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BSD_TERMS = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+             "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+             "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+             "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+             "with the distribution. ")
+BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+             "products derived from this software without specific prior written permission. ")
+BSD_DISCLAIMER = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+                  "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+                  "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+                  "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+                  "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+                  "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+                  "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+
 # The notices that name each licence, and the full text of the short licences.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -30,6 +45,8 @@ TEMPLATES = [
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", BSD_TERMS + BSD_NAMES + BSD_DISCLAIMER),
+    ("BSD-2-Clause", BSD_TERMS + BSD_DISCLAIMER),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
                 "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
@@ -74,10 +91,10 @@ def scan_licences(documents: DataFrame, templates: list[tuple[str, str]] | None
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The licences that each document states: doc_id, ``licence`` (of the best match), ``score`` and ``matches``.
 
-    Every line, every paragraph (lines between blank ones) and the whole text are compared with every
-    template whose number of word pairs allows a Dice coefficient of ``least``; no others can reach it.
-    ``matches`` lists the parts that reach it with their best template, best score first, ties by licence.
-    Documents without a match, and with null or empty text, get null, null and an empty list.
+    Runs of consecutive lines, from one line to the whole text, are compared with every template whose number
+    of word pairs allows a Dice coefficient of ``least``. ``matches`` lists the runs that reach it with their best
+    template, best score first, ties by licence; of runs that overlap, only the best. Documents without a match,
+    and with null or empty text, get null, null and an empty list.
     """
     spark = documents.sparkSession
     known = (spark.createDataFrame(TEMPLATES if templates is None else templates, "licence string, body string")
@@ -92,23 +109,62 @@ def scan_licences(documents: DataFrame, templates: list[tuple[str, str]] | None
     template = F.array(*[F.struct(F.lit(row.licence).alias("licence"), F.array(*map(F.lit, row.pairs)).alias("pairs"))
                          for row in known])
 
-    def best(part: Column) -> Column:
-        size = F.size(part["pairs"])
+    every = F.array(*map(F.lit, sorted(set().union(*(row.pairs for row in known)))))
+    most = int(max(sizes) * stretch) + 1
+
+    def grown(first: Column) -> Column:
+        """The runs from a line on, as (first, lines), that may reach the coefficient.
+
+        Pairs that no template has may be stretch - 1 times as many as others, and one reaches into the next line.
+        """
+        def longer(run: Column, line: Column) -> Column:
+            strange = F.when(F.size(run["strange"]) > most, run["strange"]).otherwise(F.array_union(run["strange"], line["strange"]))
+            hits, marked, lines = run["hits"] + line["hits"], run["marked"] | line["marked"], run["lines"] + 1
+            fits = marked & (hits >= min(sizes) / stretch) & (F.size(strange) <= hits * (stretch - 1) + 1)
+            return F.struct(hits.alias("hits"), marked.alias("marked"), lines.alias("lines"), strange.alias("strange"),
+                            F.when(fits, F.array_append(run["runs"], F.struct(first.alias("first"), lines.alias("lines"))))
+                            .otherwise(run["runs"]).alias("runs"))
+
+        start = F.struct(F.lit(0).alias("hits"), F.lit(False).alias("marked"), F.lit(0).alias("lines"),
+                         F.expr("cast(array() as array<string>)").alias("strange"),
+                         F.expr("cast(array() as array<struct<first int, lines int>>)").alias("runs"))
+        return F.aggregate(F.slice("_lines", first + 1, F.lit(most)), start, longer, lambda run: run["runs"])
+
+    def best(run: Column) -> Column:
+        size = F.size(run["pairs"])
         close = F.filter(F.col("_templates"), lambda t: (F.size(t["pairs"]) <= size * stretch) & (size <= F.size(t["pairs"]) * stretch))
         scored = F.transform(close, lambda t: F.struct(
-            (-2.0 * F.size(F.array_intersect(part["pairs"], t["pairs"])) / (size + F.size(t["pairs"]))).alias("minus"),
-            t["licence"].alias("licence"), part["part"].alias("part")))
-        return F.array_min(scored)  # highest coefficient, then first licence by name
-
-    parts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n[ \x09-\x0D]*\n"), F.array("text")))
-    worded = F.transform(parts, lambda p: F.struct(p.alias("part"), words_of(p).alias("words")))
-    marked = F.filter("_worded", lambda p: F.arrays_overlap(p["words"], F.col("_marks")) & (F.size(p["words"]) > min(sizes) / stretch))
-    paired = F.transform(marked, lambda p: F.struct(p["part"].alias("part"), pairs_of(p["words"]).alias("pairs")))
-    fitting = F.filter("_paired", lambda p: F.size(p["pairs"]).between(min(sizes) / stretch, max(sizes) * stretch))
+            (-2.0 * F.size(F.array_intersect(run["pairs"], t["pairs"])) / (size + F.size(t["pairs"]))).alias("minus"),
+            t["licence"].alias("licence"), (run["first"] - run["last"]).alias("order"), run["first"].alias("first"), run["last"].alias("last")))
+        return F.array_min(scored)  # highest coefficient, then first licence by name; of equal runs, the longest comes first
+
+    # Lines without words count for nothing. Each line's pairs include that with the next line's first word.
+    worded = F.filter(F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), words_of(line).alias("words"))),
+                      lambda line: F.size(line["words"]) > 0)
+    marked = F.when(F.exists("_worded", lambda line: F.arrays_overlap(line["words"], F.col("_marks"))), F.col("_worded"))
+    paired = F.transform("_marked", lambda line, k: F.struct(line["at"].alias("at"), line["words"].alias("words"), pairs_of(F.concat(
+        line["words"], F.coalesce(F.slice(F.get("_marked", k + 1)["words"], 1, 1), F.expr("cast(array() as array<string>)")))).alias("pairs")))
+    lines = F.transform("_paired", lambda line: F.struct(
+        line["at"].alias("at"), line["words"].alias("words"), F.arrays_overlap(line["words"], F.col("_marks")).alias("marked"),
+        F.size(F.array_intersect(line["pairs"], F.col("_every"))).alias("hits"),
+        F.array_except(line["pairs"], F.col("_every")).alias("strange")))
+    # A run that begins with a line of strange pairs only is no better than the run after that line.
+    runs = F.flatten(F.transform("_lines", lambda line, k: F.when(line["hits"] > 0, grown(k)).otherwise(
+        F.expr("cast(array() as array<struct<first int, lines int>>)"))))
+    whole = F.transform("_runs", lambda run: F.struct(
+        F.get("_lines", run["first"])["at"].alias("first"), F.get("_lines", run["first"] + run["lines"] - 1)["at"].alias("last"),
+        pairs_of(F.flatten(F.slice("_lines", run["first"] + 1, run["lines"])["words"])).alias("pairs")))
     found = (documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-             .withColumns({"_worded": worded, "_marks": marks, "_templates": template}).withColumn("_paired", paired)
-             .withColumn("_best", F.transform(fitting, best))
+             .withColumns({"_worded": worded, "_marks": marks, "_templates": template, "_every": every})
+             .withColumn("_marked", marked).withColumn("_paired", paired).withColumn("_lines", lines).withColumn("_runs", runs)
+             .withColumn("_whole", whole).withColumn("_best", F.transform("_whole", best))
              .withColumn("_best", F.array_sort(F.filter("_best", lambda m: m["minus"] <= -least))))
-    matches = F.transform("_best", lambda m: F.struct(m["licence"].alias("licence"), (-m["minus"]).alias("score"), m["part"].alias("part")))
+    none = F.expr("cast(array() as array<struct<minus double, licence string, order int, first int, last int>>)")
+    apart = F.aggregate("_best", none,
+                        lambda kept, m: F.when(F.exists(kept, lambda k: (k["first"] <= m["last"]) & (m["first"] <= k["last"])), kept)
+                        .otherwise(F.array_append(kept, m)))
+    matches = F.transform(F.coalesce(apart, none), lambda m: F.struct(
+        m["licence"].alias("licence"), (-m["minus"]).alias("score"),
+        F.array_join(F.slice(F.split("text", "\n"), m["first"] + 1, m["last"] - m["first"] + 1), "\n").alias("part")))
     return found.select("doc_id", matches.alias("matches")).select(
         "doc_id", F.get("matches", F.lit(0))["licence"].alias("licence"), F.get("matches", F.lit(0))["score"].alias("score"), "matches")
