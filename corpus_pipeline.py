@@ -17,7 +17,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: without a letter, or as close to several languages as to one.
+    """Drop documents in no known language: without a letter, unlike all labelled texts, or as close to
+    several languages as to one.
 
     The documents' own labels teach the languages. If none has a label, all documents stay.
     """
@@ -26,7 +27,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if not model.languages:
         return docs
     found = docs.withColumn("_found", languages.language_of(spark, model, F.col("text")))
-    return found.where((F.col("_found.lang") != languages.UNDETERMINED) & (F.col("_found.score") >= 0.5)).select(COLUMNS)
+    return found.where(F.col("_found.fits") & (F.col("_found.score") >= 0.5)).select(COLUMNS)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A text is parsed from left to right into the longest phrases that occur somewhere in a language's
 sample. A suffix automaton of the sample finds them in one pass. The language in which the text needs
-the fewest phrases, each weighed by the bits that name a place in the sample, wins.
+the fewest phrases, each weighed by the bits that name a place in the sample, wins. Labelled texts that are
+not in the sample show how many phrases its language usually needs: a text that needs far more is in none.
 """
 
 from __future__ import annotations
@@ -20,17 +21,23 @@ from rowferry.llm.texts import blocks, bound_batches, code_points
 
 UNDETERMINED = "und"
 SYMBOLS = 64  # 0 stands for a run of anything but letters, the last for letters rare in all samples
+HELD_OUT = 5  # one in so many labelled texts is kept out of the automata
+FAR = 6  # standard deviations above the usual phrases per symbol from which on a text is in no known language
 PIECE = 256  # texts are parsed in pieces of so many symbols, side by side
 
 
 @dataclass
 class LanguageModel:
-    """Letters with a symbol of their own, and each language's automaton as (state, symbol, next state)."""
+    """Letters with a symbol of their own, and each language's automaton as (state, symbol, next state).
+
+    ``usual`` has each language's phrases per symbol in held-out texts: mean, standard deviation (of all languages) and symbols of a text.
+    """
 
     letters: str
     languages: list[str]
     edges: list[np.ndarray]
     lengths: list[int]
+    usual: list[tuple[float, float, float]]
 
 
 def symbol_table(letters: str) -> np.ndarray:
@@ -87,20 +94,39 @@ def fit_languages(documents: DataFrame, text: str = "text", lang: str = "lang",
                   sample_characters: int = 400) -> LanguageModel:
     """Learn from a bounded sample: of each language, ``samples`` texts, up to ``sample_characters`` of each.
 
-    Only the sample passes through the driver. If no row has both a text and a language, the model knows none.
+    A quarter more texts are held out, to learn how well texts in the language fit; of a language with fewer than
+    2 * HELD_OUT labelled texts none are, and every text fits it. Only the sample passes through the driver. If no row has both a text and a language, the model knows none.
     """
     spare = F.greatest(F.length(text) - sample_characters, F.lit(0))
     begin = F.pmod(F.xxhash64(text), spare + 1).cast("int") + 1
-    chosen = (bounded_sample(documents.select(text, lang), lang, text, samples)
+    chosen = (bounded_sample(documents.select(text, lang), lang, text, samples * HELD_OUT // (HELD_OUT - 1))
               .select(lang, F.substring(F.col(text), begin, F.lit(sample_characters)).alias("part")).collect())
     by_language: dict[str, list[str]] = {}
     for name, part in sorted(chosen):
         by_language.setdefault(name, []).append(part)
+    held_out = []
+    for parts in by_language.values():
+        held_out.append(parts[::HELD_OUT] if len(parts) >= 2 * HELD_OUT else [])
+        if held_out[-1]:
+            del parts[::HELD_OUT]
     letters = Counter(c for parts in by_language.values() for part in parts for c in part.lower() if c.isalpha())
     known = "".join(sorted(c for c, _ in sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:SYMBOLS - 2]))
     table = symbol_table(known)
     sequences = [symbols_of(parts, table)[0].tolist() for parts in by_language.values()]
-    return LanguageModel(known, list(by_language), [suffix_automaton(s) for s in sequences], [len(s) for s in sequences])
+    model = LanguageModel(known, list(by_language), [suffix_automaton(s) for s in sequences], [len(s) for s in sequences], [])
+    parser = CrossParser(model) if by_language else None
+    for k, parts in enumerate(held_out):
+        if not parts:
+            model.usual.append((np.inf, 0.0, 1.0))
+            continue
+        symbols, ends = symbols_of(parts, table)
+        sizes = np.diff(ends, prepend=0)
+        rates = parser.phrases(symbols, ends)[:, k] / sizes
+        model.usual.append((float(rates.mean()), float(rates.std(ddof=1)), float(sizes.mean())))
+    # A few texts tell a deviation poorly, so all languages share theirs.
+    shared = float(np.sqrt(np.mean([own ** 2 for mean, own, _ in model.usual if mean < np.inf] or [0.0])))
+    model.usual = [(mean, shared, size) for mean, _, size in model.usual]
+    return model
 
 
 class CrossParser:
@@ -146,23 +172,30 @@ class CrossParser:
         np.add.at(total, text_of[order], counts.T)
         return total
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Each text's language, its score, and whether the text fits the language."""
         if not self.model.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         symbols, ends = symbols_of(texts, self.table)
-        cost = self.phrases(symbols, ends) * self.bits
+        phrases = self.phrases(symbols, ends)
+        cost = phrases * self.bits
         best = cost.argmin(axis=1)
+        # The shorter a text, the more its phrases per symbol vary.
+        sizes = np.diff(ends, prepend=0)
+        mean, deviation, usual_size = np.array(self.model.usual)[best].T
+        fits = phrases[np.arange(len(best)), best] / sizes <= mean + FAR * deviation * np.sqrt(np.maximum(1, usual_size / sizes))
         score = 1 / np.exp2(np.maximum(cost.min(axis=1, keepdims=True) - cost, -1000)).sum(axis=1)
         letters = np.diff(np.append(0, np.cumsum(symbols != 0))[np.append(0, ends)]) > 0
         names = [self.model.languages[k] if known else UNDETERMINED for k, known in zip(best, letters, strict=True)]
-        return names, np.where(letters, score, 0.0)
+        return names, np.where(letters, score, 0.0), letters & fits
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """A struct (lang, score) for each text: the language that needs the fewest phrases.
+    """A struct (lang, score, fits) for each text: the language that needs the fewest phrases.
 
-    The score is that language's share of 2 ** -(bits of the parse) over all languages, from 0 to 1. A
-    null text, or one without a letter, gets the language ``und`` and score 0. On a tie the first
+    The score is that language's share of 2 ** -(bits of the parse) over all languages, from 0 to 1. It
+    only compares the known languages; ``fits`` is false for texts that are in none of them. A null text, or one
+    without a letter, gets the language ``und`` and score 0, and does not fit. On a tie the first
     language in alphabetical order wins. Whole texts are parsed, however long.
     """
     bound_batches(spark)
@@ -173,7 +206,8 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
         if not parser:
             parser.append(CrossParser(shared.value))
         found = [parser[0].predict(block) for block in blocks(texts)]
-        return pd.DataFrame({"lang": [name for names, _ in found for name in names],
-                             "score": np.concatenate([scores for _, scores in found]) if found else np.zeros(0)})
+        return pd.DataFrame({"lang": [name for names, _, _ in found for name in names],
+                             "score": np.concatenate([scores for _, scores, _ in found]) if found else np.zeros(0),
+                             "fits": np.concatenate([fits for _, _, fits in found]) if found else np.zeros(0, bool)})
 
-    return F.pandas_udf(predict, "lang string, score double")(text)
+    return F.pandas_udf(predict, "lang string, score double, fits boolean")(text)
