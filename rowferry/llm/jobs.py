@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.llm import (byte_pairs, languages, licences, near_copies, near_vectors, packing, personal_data, quality, secrets,
-                          toxicity)
+from rowferry.llm import (byte_pairs, exact_copies, languages, licences, near_copies, near_vectors, packing, personal_data,
+                          quality, secrets, toxicity)
 from rowferry.llm.sampling import bounded_sample
 
 
@@ -82,3 +82,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, and which document stays of each."""
     return near_copies.find_near_copies(read_documents(spark, folder), similar=85)
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts, and which document stays of each."""
+    return exact_copies.find_exact_copies(read_documents(spark, folder))
