@@ -178,13 +178,14 @@ def good_changes(changes: DataFrame, mode: str | None = None, keys: list[str] |
     """Good lines of a change frame, optionally of one mode and one match-key override.
 
     ``keys=None`` keeps requests matching on the table's own key; a list keeps
-    requests whose ``keys`` equal it.
+    requests whose ``keys`` equal it. Inserts and truncates match nothing, so all of
+    them are kept without ``keys``.
     """
     out = changes.where(F.col("_error").isNull())
     if mode is not None:
         out = out.where(F.col("mode") == mode)
     if keys is None:
-        out = out.where(F.col("keys").isNull())
+        out = out.where(F.col("keys").isNull() | F.col("mode").isin("insert", "truncate"))
     else:
         out = out.where(F.col("keys") == F.array(*[F.lit(k) for k in keys]))
     return out

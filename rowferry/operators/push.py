@@ -164,6 +164,51 @@ def push_upsert(target: DataFrame, changes: DataFrame, spec: TableSpec,
     return joined.select(*out)
 
 
+def _first_come(proposals: DataFrame) -> DataFrame:
+    """Pairs of ``__value`` and ``__key`` made in ``_seq`` order, each value and each key in the first pair that finds both free.
+
+    A proposal that comes first for its value and for its key can't be contested, so each round takes all of these at
+    once and drops what they rule out. Rounds follow the longest chain of proposals that wait for each other.
+    """
+    open_ = materialize(proposals.groupBy("__value", "__key").agg(F.min("_seq").alias("_seq")), "proposals")
+    made = open_.limit(0)
+    while not open_.isEmpty():
+        won = open_
+        for side in ("__value", "__key"):
+            won = won.join(open_.groupBy(side).agg(F.min("_seq").alias("_seq")), [side, "_seq"], "left_semi")
+        won = materialize(won.select(*open_.columns), "accepted-proposals")
+        made = made.unionByName(won)
+        open_ = materialize(open_.join(won, "__value", "left_anti").join(won, "__key", "left_anti").select(*open_.columns), "proposals")
+    return made
+
+
+def push_upsert_by(target: DataFrame, changes: DataFrame, spec: TableSpec, keys,
+                   defaults: dict[str, SparkColumn] | None = None) -> DataFrame:
+    """Upsert matched on other columns than the key: update every row with the change's values there, or add one.
+
+    A change that finds no row adds one, unless its key is absent or taken: then it is a key violation and adds
+    nothing. Later changes find added rows. Neither the match columns nor the key of a row ever change. Which change
+    adds the row for its values is settled for all values at once (:func:`_first_come`).
+    """
+    keys, frozen = list(keys), list(spec.keys)
+    value, key = F.struct(*map(_col, keys)), F.struct(*map(_col, frozen))
+    rows = target.select(*map(_col, spec.names))
+    lines = changes.where(_keys_set(keys)).withColumns({"__value": value, "__key": key})
+    held = rows.select(value.alias("__value")).distinct()
+    free = materialize(lines.join(held, "__value", "left_anti"), "unmatched-upserts")
+    taken = rows.select(key.alias("__key")).distinct()
+    made = _first_come(free.where(_keys_set(frozen)).join(taken, "__key", "left_anti"))
+    added = with_defaults(free.join(made.select("__value", "_seq"), ["__value", "_seq"], "left_semi"), spec, defaults or {})
+    later = free.join(made.select("__value", F.col("_seq").alias("__made")), "__value").where(F.col("_seq") > F.col("__made")).drop("__made")
+    updates = lines.join(held, "__value", "left_semi").unionByName(later)
+    return push_update(rows.unionByName(added), without_fields(updates, frozen), spec, keys=keys)
+
+
+def without_fields(changes: DataFrame, names) -> DataFrame:
+    """Changes that leave some columns alone, whatever their lines supply."""
+    return changes.withColumn("_fields", F.array_except("_fields", F.array(*map(F.lit, names))))
+
+
 CREATING = ["insert", "upsert"]
 MODIFYING = ["update", "upsert"]
 

@@ -34,14 +34,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 class PushFeed:
-    """The push feed of one database folder, parsed once and typed once per target."""
+    """The push feed of one database folder, parsed once and typed once per target.
 
-    def __init__(self, spark: SparkSession, folder: str, lines: DataFrame | None = None):
+    ``only`` is a condition on requests: lines of others are neither read into the feed nor parsed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, lines: DataFrame | None = None, only: str | None = None):
         configure_session(spark)
         self.spark = spark
         self.folder = folder
         self.catalog = Catalog.load(spark, folder)
         self.requests = spark.read.schema(fd.REQUESTS_SCHEMA).parquet(f"{folder}/push_requests.parquet")
+        if only is not None:
+            self.requests = self.requests.where(only)
         self.lines = (spark.read.schema(fd.LINES_SCHEMA).parquet(f"{folder}/push_lines.parquet")
                       if lines is None else lines.select("request_id", "line_no", "line"))
         self._feed: DataFrame | None = None
@@ -71,16 +76,16 @@ class PushFeed:
         return {c.name: default_literal(c, self.spark) for c in self.spec(target).columns
                 if c.default_json is not None}
 
-    def judged(self) -> DataFrame:
-        """Every non-blank line of a valid request, all targets, with its reason (NULL if good)."""
+    def judged(self, targets: list[str] = TARGETS) -> DataFrame:
+        """Every non-blank line of a valid request to some tables, with its reason (NULL if good)."""
         return _union([self.changes(t).select("request_id", "line_no", "line", "target", "mode",
                                               F.col("_error").alias("reason"),
                                               F.col("_error_column").alias("column_name"))
-                       for t in TARGETS])
+                       for t in targets])
 
-    def quarantine(self) -> DataFrame:
+    def quarantine(self, targets: list[str] = TARGETS) -> DataFrame:
         """Every bad line of a valid request with its original text, reason and offending column."""
-        return self.judged().where(F.col("reason").isNotNull()).select(
+        return self.judged(targets).where(F.col("reason").isNotNull()).select(
             "request_id", "line_no", "line", "reason", "column_name")
 
     def parsed_fields(self) -> DataFrame:
@@ -138,17 +143,17 @@ def _change_columns(pf: PushFeed, target: str) -> DataFrame:
 
 def import_renter_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The typed renter change set: absent and null told apart, input order kept."""
-    return _change_columns(PushFeed(spark, folder), "renter")
+    return _change_columns(PushFeed(spark, folder, only="target = 'renter'"), "renter")
 
 
 def coerce_rows_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines pushed to payment typed to payment's columns, bad lines marked."""
-    return _change_columns(PushFeed(spark, folder), "payment")
+    return _change_columns(PushFeed(spark, folder, only="target = 'payment'"), "payment")
 
 
 def coerce_rows_film_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines pushed to film typed to film's columns, bad lines marked."""
-    return _change_columns(PushFeed(spark, folder), "film")
+    return _change_columns(PushFeed(spark, folder, only="target = 'film'"), "film")
 
 
 def _field_values(spark: SparkSession, folder: str, type_names) -> DataFrame:
@@ -217,7 +222,7 @@ def repeated_change_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def rows_exist_renter_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each good renter change keyed on renter_id, and whether that renter exists."""
-    pf = PushFeed(spark, folder)
+    pf = PushFeed(spark, folder, only="target = 'renter'")
     probe = fd.good_changes(pf.changes("renter")).select("request_id", "line_no", "mode", "renter_id")
     return rows_exist(probe, pf.table("renter"), ["renter_id"], "exists").select(
         "request_id", "line_no", "mode", "renter_id", "exists")
@@ -262,7 +267,7 @@ def unmatched_change_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_renter_changes(spark: SparkSession, folder: str) -> DataFrame:
     """One net change per renter from the update lines: the last value per column."""
-    pf = PushFeed(spark, folder)
+    pf = PushFeed(spark, folder, only="target = 'renter' and mode = 'update'")
     return ops.net_changes(fd.good_changes(pf.changes("renter"), "update"), pf.spec("renter"))
 
 
@@ -270,14 +275,14 @@ def net_renter_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def push_update_renter(spark: SparkSession, folder: str) -> DataFrame:
     """Renter after its update requests, written to a new location."""
-    pf = PushFeed(spark, folder)
+    pf = PushFeed(spark, folder, only="target = 'renter' and mode = 'update'")
     out = ops.push_update(pf.table("renter"), fd.good_changes(pf.changes("renter"), "update"), pf.spec("renter"))
     return _write(spark, out, "renter-updated", folder, "renter")
 
 
 def push_update_renter_by_email(spark: SparkSession, folder: str) -> DataFrame:
     """Renter after its update requests matched on email, written to a new location."""
-    pf = PushFeed(spark, folder)
+    pf = PushFeed(spark, folder, only="target = 'renter' and mode = 'update'")
     changes = fd.good_changes(pf.changes("renter"), "update", ["email"])
     out = ops.push_update(pf.table("renter"), changes, pf.spec("renter"), keys=["email"])
     return _write(spark, out, "renter-updated-by-email", folder, "renter")
@@ -285,7 +290,7 @@ def push_update_renter_by_email(spark: SparkSession, folder: str) -> DataFrame:
 
 def push_insert_renter(spark: SparkSession, folder: str) -> DataFrame:
     """Renter after its insert requests, defaults filled, key violations refused."""
-    pf = PushFeed(spark, folder)
+    pf = PushFeed(spark, folder, only="target = 'renter' and mode = 'insert'")
     out = ops.push_insert(pf.table("renter"), fd.good_changes(pf.changes("renter"), "insert"),
                           pf.spec("renter"), pf.defaults("renter"))
     return _write(spark, out, "renter-inserted", folder, "renter")
@@ -293,7 +298,7 @@ def push_insert_renter(spark: SparkSession, folder: str) -> DataFrame:
 
 def push_delete_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Inventory after its delete requests, written to a new location."""
-    pf = PushFeed(spark, folder)
+    pf = PushFeed(spark, folder, only="target = 'inventory' and mode = 'delete'")
     out = ops.push_delete(pf.table("inventory"), fd.good_changes(pf.changes("inventory"), "delete"),
                           pf.spec("inventory"))
     return _write(spark, out, "inventory-deleted", folder, "inventory")
@@ -301,7 +306,7 @@ def push_delete_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def push_delete_inventory_by_store_film(spark: SparkSession, folder: str) -> DataFrame:
     """Inventory after its deletes matched on store and film, every copy removed."""
-    pf = PushFeed(spark, folder)
+    pf = PushFeed(spark, folder, only="target = 'inventory' and mode = 'delete'")
     keys = ["store_id", "film_id"]
     changes = fd.good_changes(pf.changes("inventory"), "delete", keys)
     out = ops.push_delete(pf.table("inventory"), changes, pf.spec("inventory"), keys=keys)
@@ -310,10 +315,20 @@ def push_delete_inventory_by_store_film(spark: SparkSession, folder: str) -> Dat
 
 def push_upsert_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Payment after its upsert requests, written to a new location."""
-    pf = PushFeed(spark, folder)
-    out = ops.push_upsert(pf.table("payment"), fd.good_changes(pf.changes("payment"), "upsert"),
-                          pf.spec("payment"), pf.defaults("payment"))
-    return _write(spark, out, "payment-upserted", folder, "payment")
+    pf = PushFeed(spark, folder, only="target = 'payment' and mode = 'upsert'")
+    return _write(spark, apply_target_feed(pf, "payment"), "payment-upserted", folder, "payment")
+
+
+def push_upsert_payment_by_rental(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment after its upsert requests matched on the rental, for a source that numbers its payments differently.
+
+    Lines are judged by that match key too: one without a rental is bad, one without a payment_id is not.
+    """
+    pf = PushFeed(spark, folder, only="target = 'payment' and mode = 'upsert' and keys is null")
+    pf.requests = pf.requests.withColumn("keys", F.array(F.lit("rental_id")))
+    lines = fd.good_changes(pf.changes("payment"), "upsert", ["rental_id"])
+    out = ops.push_upsert_by(pf.table("payment"), lines, pf.spec("payment"), ["rental_id"], pf.defaults("payment"))
+    return _write(spark, out, "payment-upserted-by-rental", folder, "payment")
 
 
 def last_request(changes: DataFrame, requests: DataFrame, target: str, mode: str) -> DataFrame:
@@ -324,7 +339,7 @@ def last_request(changes: DataFrame, requests: DataFrame, target: str, mode: str
 
 def push_truncate_lang(spark: SparkSession, folder: str) -> DataFrame:
     """Lang as its last truncate-and-load request leaves it (unchanged without one)."""
-    pf = PushFeed(spark, folder)
+    pf = PushFeed(spark, folder, only="target = 'lang' and mode = 'truncate'")
     spec = pf.spec("lang")
     last = last_request(pf.changes("lang"), pf.requests, "lang", "truncate")
     if last.count() == 0:
@@ -354,9 +369,9 @@ def apply_target_feed(pf: PushFeed, target: str, state: DataFrame | None = None)
     all_good = pf.changes(target).where(F.col("_error").isNull())
     valid = fd.request_frame(pf.requests, pf.catalog).where(F.col("valid") & (F.col("target") == target))
     boundaries = (valid.where((F.col("mode") == "truncate") | F.col("overrides_key"))
-                  .select("request_id", "received_at", "mode", "keys")
+                  .where("mode <> 'insert'").select("request_id", "received_at", "mode", "keys")
                   .orderBy("received_at", "request_id").collect())
-    keyed = all_good.where(~F.col("overrides_key") & (F.col("mode") != "truncate"))
+    keyed = all_good.where((~F.col("overrides_key") & (F.col("mode") != "truncate")) | (F.col("mode") == "insert"))
     position = F.struct(F.col("_seq.received_at").alias("t"), F.col("_seq.request_id").alias("r"))
 
     def at(received_at, request_id):
@@ -377,19 +392,19 @@ def apply_target_feed(pf: PushFeed, target: str, state: DataFrame | None = None)
         if b["mode"] == "truncate":
             state = ops.push_truncate(state, body, spec, defaults)
         elif b["mode"] == "update":
-            state = ops.push_update(state, body, spec, keys=list(b["keys"]))
+            state = ops.push_update(state, ops.without_fields(body, spec.keys), spec, keys=list(b["keys"]))
         elif b["mode"] == "delete":
             state = ops.push_delete(state, body, spec, keys=list(b["keys"]))
-        else:
-            state = ops.fold_in_order(state, body, spec, defaults)
+        elif b["mode"] == "upsert":
+            state = ops.push_upsert_by(state, body, spec, list(b["keys"]), defaults)
         state = materialize(state, f"{target}-state")
         low = (b["received_at"], b["request_id"])
     return state
 
 
 def _after_feed(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    pf = PushFeed(spark, folder)
-    materialize(pf.quarantine(), "quarantine")
+    pf = PushFeed(spark, folder, only=f"target = '{target}'")
+    materialize(pf.quarantine([target]), "quarantine")
     return _write(spark, apply_target_feed(pf, target), f"{target}-after-feed", folder, target)
 
 
@@ -495,7 +510,7 @@ def push_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Renter delete requests checked against rentals and payments, in request order."""
     from rowferry.operators.constraints import delete_with_children
 
-    pf = PushFeed(spark, folder)
+    pf = PushFeed(spark, folder, only="target = 'renter' and mode = 'delete'")
     requests = _valid_requests(pf, "renter", "delete").select("request_id", "seq", "disable_constraints")
     pairs = (fd.good_changes(pf.changes("renter"), "delete").where(F.col("renter_id").isNotNull())
              .select("request_id", F.col("renter_id").alias("key")))
@@ -514,10 +529,10 @@ def push_insert_renter_strict(spark: SparkSession, folder: str) -> DataFrame:
     """
     from rowferry.operators.constraints import all_or_nothing_inserts
 
-    pf = PushFeed(spark, folder)
+    pf = PushFeed(spark, folder, only="target = 'renter' and mode = 'insert'")
     spec = pf.spec("renter")
-    requests = _valid_requests(pf, "renter", "insert").select("request_id", "seq")
-    lines = pf.changes("renter").where((F.col("mode") == "insert") & F.col("keys").isNull())
+    requests = _valid_requests(pf, "renter", "insert", keys_null=False).select("request_id", "seq")
+    lines = pf.changes("renter").where(F.col("mode") == "insert")
     have = pf.table("renter").select(F.col("renter_id").alias("__have")).distinct()
     first_in_request = lines.where(F.col("_error").isNull()).groupBy("request_id", "renter_id").agg(
         F.min("line_no").alias("__first"))
@@ -548,7 +563,7 @@ def truncate_lang_constraint_check(spark: SparkSession, folder: str) -> DataFram
     applied one left); films are first reduced to their distinct language
     pairs with counts, so each step joins small frames.
     """
-    pf = PushFeed(spark, folder)
+    pf = PushFeed(spark, folder, only="target = 'lang' and mode = 'truncate'")
     spec = pf.spec("lang")
     order = (_valid_requests(pf, "lang", "truncate", keys_null=False)
              .orderBy("received_at", "request_id").select("request_id", "disable_constraints").collect())

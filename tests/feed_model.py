@@ -111,7 +111,7 @@ def apply_request(tables: dict[str, list[dict]], request: dict) -> dict[str, int
                 touched.add(id(row))
         elif mode == "update":
             counts["unmatched"] += 1
-        elif any(r[key] == line[key] for r in rows):
+        elif line[key] is None or any(r[key] == line[key] for r in rows):
             counts["violations"] += 1
         else:
             rows.append({**dict.fromkeys(COLUMNS[table]), **DEFAULTS.get(table, {}), **line})

@@ -9,7 +9,7 @@ import pytest
 
 from conftest import data_root
 from feed_model import COLUMNS, DEFAULTS, KEYS, apply_request, in_order, made_up_feed, whole_requests, write_feed
-from rowferry.plans import feed_outcomes
+from rowferry.plans import feed_jobs, feed_outcomes
 from rowferry.plans.feed_jobs import PushFeed, tables_after_feed
 
 SEEDS = [int(s) for s in os.environ.get("FEED_SEEDS", "1").split(",")]
@@ -52,3 +52,21 @@ def test_whole_requests_equal_a_replay(feed):
     outcome, after = feed_outcomes.apply_whole_requests(pf)
     assert {r.request_id: (r.reason, r.affected) for r in outcome.collect()} == expected
     assert written(after) == {t: contents(rows, t) for t, rows in tables.items()}
+
+
+@pytest.mark.parametrize("keys", [None, ["rental_id"]])
+def test_upserts_by_rental_equal_a_replay(spark, tmp_path, keys):
+    tables, requests = made_up_feed(5, 900)
+    tables["payment"] = tables["payment"][:3]
+    upserts = [r for r in requests if r["target"] == "payment" and r["mode"] == "upsert" and r["keys"] == keys]
+    for request in upserts:
+        for line in request["lines"]:
+            if line and line["payment_id"] % 5 == 0:
+                del line["payment_id"]
+    write_feed(spark, f"{data_root()}/sf0.001", str(tmp_path), tables, upserts)
+    job = feed_jobs.push_upsert_payment if keys else feed_jobs.push_upsert_payment_by_rental
+    found = contents([r.asDict() for r in job(spark, str(tmp_path)).collect()], "payment")
+    for request in in_order(upserts):
+        lines = [line and {"payment_id": None, **line} for line in request["lines"] if line and line.get("rental_id")]
+        apply_request(tables, {**request, "keys": ["rental_id"], "lines": lines})
+    assert found == contents(tables["payment"], "payment")
