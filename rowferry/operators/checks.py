@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowferry.model import Relation
+from rowferry.session import materialize
 
 
 def _col(name: str) -> SparkColumn:
@@ -167,3 +168,29 @@ def table_descriptors(key_decl: DataFrame, column_decl: DataFrame) -> DataFrame:
                     F.coalesce(F.col("k"), F.array().cast("array<string>")).alias("keys"),
                     F.transform("c", lambda s: F.struct(s["name"].alias("name"), s["type"].alias("type"),
                                                         s["size"].alias("size"))).alias("columns")))
+
+
+def relation_candidates(columns: dict[str, DataFrame], parents: list[tuple[str, str]]) -> DataFrame:
+    """Which columns could refer to which keys, judged by the values they hold.
+
+    ``columns`` holds for each table the columns to compare, all of one type; ``parents`` lists the (table, column)
+    pairs that others may refer to. Returns one row for each parent and other column that share a value: child_table,
+    child_column, parent_table, parent_column, ``child_values`` (distinct), ``matched_values``, ``coverage`` and
+    ``orphan_rows``. Every table is read once and reduced to its columns' distinct values; each value then knows all
+    columns that hold it, so no pair of columns needs a join, and a frequent value is one row for each column.
+    """
+    held = _union([
+        df.select(F.lit(name).alias("t"), F.explode(F.array(*[F.struct(F.lit(c).alias("c"), _col(c).alias("v")) for c in df.columns])).alias("e"))
+        for name, df in columns.items()])
+    held = held.select(F.struct("t", "e.c").alias("place"), "e.v").where("v is not null")
+    held = materialize(held.groupBy("place", "v").agg(F.count(F.lit(1)).alias("n")), "distinct-values")
+    totals = held.groupBy(F.col("place").alias("child")).agg(F.count(F.lit(1)).alias("child_values"), F.sum("n").alias("rows"))
+    is_parent = reduce(lambda a, b: a | b, [(F.col("parent.t") == t) & (F.col("parent.c") == c) for t, c in parents])
+    together = held.groupBy("v").agg(F.collect_list(F.struct("place", "n")).alias("all"))  # one entry for each column at most
+    pairs = (together.select("all", F.explode("all.place").alias("parent")).where(is_parent)
+             .select("parent", F.explode("all").alias("child")).where("child.place <> parent")
+             .groupBy("parent", F.col("child.place").alias("child")).agg(F.count(F.lit(1)).alias("matched_values"), F.sum("child.n").alias("matched")))
+    return pairs.join(totals, "child").select(
+        F.col("child.t").alias("child_table"), F.col("child.c").alias("child_column"), F.col("parent.t").alias("parent_table"),
+        F.col("parent.c").alias("parent_column"), "child_values", "matched_values",
+        (F.col("matched_values") / F.col("child_values")).alias("coverage"), (F.col("rows") - F.col("matched")).alias("orphan_rows"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.model import Catalog
-from rowferry.operators import checks, pull as P, versions
+from rowferry.operators import checks, pull as P, subset, versions
 from rowferry.functions.coerce import coerce_vendor_types
 from rowferry.session import configure_session, materialize, new_work_dir
 from rowferry.sources import ndjson
@@ -259,3 +259,43 @@ def migrate_film_via_ndjson(spark: SparkSession, folder: str) -> DataFrame:
                .unionByName(source.exceptAll(loaded).withColumn("side", F.lit("source"))))
     differs.write.mode("errorifexists").parquet(new_work_dir(spark, "film-migration-differences"))
     return loaded
+
+
+def relation_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns that could refer to a table's key, for stores that declare no foreign keys; declared ones are marked."""
+    cat = _catalog(spark, folder)
+    columns = {t: [c.name for c in cat.spec(t).columns if c.type_name in ("bigint", "int", "smallint")] for t in STORE_TABLES}
+    tables = {t: _table(spark, folder, t, cat).select(*[F.col(c).cast("bigint") for c in names]) for t, names in columns.items() if names}
+    parents = [(t, cat.spec(t).keys[0]) for t in tables if len(cat.spec(t).keys) == 1 and cat.spec(t).keys[0] in columns[t]]
+    declared = [(r.child, *r.child_columns, r.parent, *r.parent_columns) for r in cat.relations if len(r.child_columns) == 1]
+    place = F.array("child_table", "child_column", "parent_table", "parent_column")
+    known = F.array(*[F.array(*map(F.lit, names)) for names in declared]) if declared else F.lit(None).cast("array<array<string>>")
+    return checks.relation_candidates(tables, parents).withColumn("declared", F.coalesce(F.array_contains(known, place), F.lit(False)))
+
+
+def extract_subset(spark: SparkSession, folder: str, table: str, keys: DataFrame) -> tuple[DataFrame, str]:
+    """Extract some rows of a table with all that belongs to them and every parent they need.
+
+    Writes each table's rows as NDJSON to ``<table>`` in a new folder, and the order in which to push the tables to
+    ``order`` there. Returns the keys taken (table_name, key_value, role, row_count) and the folder.
+    """
+    cat = _catalog(spark, folder)
+    tables = {t: _table(spark, folder, t, cat) for t in STORE_TABLES}
+    relations = [r for r in cat.relations if r.child in tables and r.parent in tables]
+    taken = subset.subset_keys(tables, cat.tables, relations, {table: keys})
+    out, parts = new_work_dir(spark, f"{table}-subset"), []
+    order = subset.loading_order(STORE_TABLES, relations)
+    for name in order:
+        spec = cat.spec(name)
+        rows = tables[name].join(taken[name], list(spec.keys)) if name in taken else tables[name].limit(0).withColumn("role", F.lit(""))
+        ndjson.write_lines(ndjson.export_lines(rows, spec), f"{out}/{name}")
+        parts.append(rows.groupBy(F.lit(name).alias("table_name"), F.col(spec.keys[0]).cast("bigint").alias("key_value"), "role")
+                     .agg(F.count(F.lit(1)).alias("row_count")))
+    spark.createDataFrame([(f"{i + 1} {name}",) for i, name in enumerate(order)], "value string").coalesce(1).write.text(f"{out}/order")
+    return materialize(checks._union(parts), "subset-keys"), out
+
+
+def extract_store_subset(spark: SparkSession, folder: str) -> DataFrame:
+    """Store 1 with all rows that belong to it and every parent row they need, ready to push into an empty database."""
+    stores = read_table(spark, folder, "store").where(F.col("store_id") == 1).select("store_id")
+    return extract_subset(spark, folder, "store", stores)[0]

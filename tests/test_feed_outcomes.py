@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import copy
+import json
 import os
+import random
 
 import pytest
 
-from conftest import data_root
-from feed_model import COLUMNS, DEFAULTS, KEYS, apply_request, in_order, made_up_feed, whole_requests, write_feed
 from rowferry.plans import feed_jobs, feed_outcomes
 from rowferry.plans.feed_jobs import PushFeed, tables_after_feed
+from tests.conftest import data_root
+from tests.feed_model import COLUMNS, DEFAULTS, KEYS, apply_request, in_order, made_up_feed, whole_requests, write_feed
 
 SEEDS = [int(s) for s in os.environ.get("FEED_SEEDS", "1").split(",")]
 
@@ -54,6 +56,31 @@ def test_whole_requests_equal_a_replay(feed):
     assert written(after) == {t: contents(rows, t) for t, rows in tables.items()}
 
 
+def test_compact_lines_have_the_effect_of_the_feed(feed):
+    pf, tables, requests = feed
+    lines, folder = feed_outcomes.compact_feed(pf)
+    rows = lines.collect()
+    after = copy.deepcopy(tables)
+    for request in in_order(requests):
+        apply_request(after, request)
+    found = copy.deepcopy(tables)
+    random.Random(1).shuffle(rows)
+    for row in rows:
+        line = json.loads(row.line)
+        assert list(line) == row.fields and line[KEYS[row.target]] == row.key_value
+        counts = apply_request(found, {"target": row.target, "mode": row.mode, "keys": None, "lines": [line]})
+        assert counts["affected"] > 0 and len({(r.target, r.key_value) for r in rows}) == len(rows)
+    assert {t: contents(r, t) for t, r in found.items()} == {t: contents(r, t) for t, r in after.items()}
+    for row in rows:  # nothing that stays as it was is pushed
+        own = [[[r for r in state[row.target] if r[KEYS[row.target]] == row.key_value] for state in (tables, after)]][0]
+        if row.mode == "update":
+            known = [KEYS[row.target], *COLUMNS[row.target]]
+            changed = {c for c in known if sorted(repr(r.get(c)) for r in own[0]) != sorted(repr(r.get(c)) for r in own[1])}
+            assert changed == set(row.fields) & set(known) - {KEYS[row.target]}
+    written = pf.spark.read.text(folder)
+    assert sorted((r.target, r.mode, r.value) for r in written.collect()) == sorted((r.target, r.mode, r.line) for r in rows)
+
+
 @pytest.mark.parametrize("keys", [None, ["rental_id"]])
 def test_upserts_by_rental_equal_a_replay(spark, tmp_path, keys):
     tables, requests = made_up_feed(5, 900)
