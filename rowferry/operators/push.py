@@ -62,6 +62,11 @@ def net_changes(changes: DataFrame, spec: TableSpec, keys=None) -> DataFrame:
                          *[F.col(f"__c_{c}.v").alias(c) for c in payload], fields.alias("_fields"))
 
 
+def _held_keys(target: DataFrame, changed: DataFrame, keys) -> DataFrame:
+    """The changed keys that the target holds. Only keys are joined, and few changes go to where the target lies."""
+    return target.select(*map(_col, keys)).join(changed.select(*map(_col, keys)), list(keys), "left_semi").distinct()
+
+
 def push_update(target: DataFrame, changes: DataFrame, spec: TableSpec, keys=None) -> DataFrame:
     """Set the supplied columns of the rows matching each change's key; absent columns stay.
 
@@ -111,10 +116,8 @@ def insert_rows(target: DataFrame, changes: DataFrame, spec: TableSpec,
                 defaults: dict[str, SparkColumn]) -> DataFrame:
     """The rows an insert adds: the first change per key whose key the target lacks."""
     keys = list(spec.keys)
-    first = first_per_key(changes, spec)
-    have = target.select(*[_col(k).alias(f"__k_{k}") for k in keys])
-    cond = reduce(lambda a, b: a & b, [first[f"`{k}`"] == have[f"__k_{k}"] for k in keys])
-    return with_defaults(first.join(have, cond, "left_anti"), spec, defaults)
+    first = materialize(first_per_key(changes, spec), "inserted-rows")
+    return with_defaults(first.join(_held_keys(target, first, keys), keys, "left_anti"), spec, defaults)
 
 
 def push_insert(target: DataFrame, changes: DataFrame, spec: TableSpec,
@@ -140,28 +143,9 @@ def push_upsert(target: DataFrame, changes: DataFrame, spec: TableSpec,
     """Update the supplied columns of existing rows; add rows for keys the target lacks.
 
     A new row takes the last supplied value per column and the default where
-    no change supplied the column. One full outer join of the target with the
-    folded changes.
+    no change supplied the column.
     """
-    defaults = defaults or {}
-    keys = list(spec.keys)
-    payload = [c for c in spec.names if c not in keys]
-    folded = fold_changes(changes, keys, payload)
-    renamed = folded.select(*[_col(k).alias(f"__k_{k}") for k in keys], *[f"__c_{c}" for c in payload])
-    tagged = target.select(*[_col(c) for c in spec.names], F.lit(True).alias("__old"))
-    cond = reduce(lambda a, b: a & b, [tagged[f"`{k}`"] == renamed[f"__k_{k}"] for k in keys])
-    joined = tagged.join(renamed, cond, "full")
-    out = []
-    for c in spec.columns:
-        if c.name in keys:
-            value = F.coalesce(tagged[f"`{c.name}`"], F.col(f"__k_{c.name}"))
-        else:
-            change = F.col(f"__c_{c.name}")
-            old = F.when(F.col("__old"), tagged[f"`{c.name}`"]).otherwise(
-                defaults.get(c.name, F.lit(None)).cast(c.type_name))
-            value = F.when(change.isNotNull(), F.col(f"__c_{c.name}.v")).otherwise(old)
-        out.append(value.cast(c.type_name).alias(c.name))
-    return joined.select(*out)
+    return fold_in_order(target, changes.withColumn("mode", F.lit("upsert")), spec, defaults)
 
 
 def _first_come(proposals: DataFrame) -> DataFrame:
@@ -213,58 +197,69 @@ CREATING = ["insert", "upsert"]
 MODIFYING = ["update", "upsert"]
 
 
+def fold_requests(events: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row for each request and non-null key: ``mode``, ``__turn`` and what its lines leave of each column.
+
+    ``__turn`` is the place of the request's first line for the key. ``__c_<column>`` is a struct with the value, or null
+    if no line supplied it: the first line's for an insert, since the others repeat its key, else the last supplied one.
+    Changes without ``request_id`` are requests of their own.
+    """
+    keys = list(spec.keys)
+    payload = [c for c in spec.names if c not in keys]
+    request = F.col("request_id" if "request_id" in events.columns else "_seq").alias("__request")
+    supplied = [F.when(_supplied(c), F.struct(_col(c).alias("v"))).alias(f"__c_{c}") for c in payload]
+    lines = events.where(_keys_set(keys)).select(*map(_col, keys), "mode", request, "_seq", *supplied)
+    first = F.min_by(F.struct(*[f"__c_{c}" for c in payload]), "_seq").alias("__first")
+    last = [F.max_by(f"__c_{c}", F.when(F.col(f"__c_{c}").isNotNull(), F.col("_seq"))).alias(f"__c_{c}") for c in payload]
+    folded = lines.groupBy(*map(_col, keys), "mode", "__request").agg(F.min("_seq").alias("__turn"), first, *last)
+    return folded.select(*map(_col, keys), "mode", "__turn",
+                         *[F.when(F.col("mode") == "insert", F.col(f"__first.__c_{c}")).otherwise(F.col(f"__c_{c}")).alias(f"__c_{c}") for c in payload])
+
+
 def fold_in_order(target: DataFrame, events: DataFrame, spec: TableSpec,
                   defaults: dict[str, SparkColumn] | None = None) -> DataFrame:
     """The table after key-matched insert, update, delete and upsert changes, in ``_seq`` order.
 
-    Per key, only three facts of the ordered history matter: the last delete
-    (``__d``); the first insert or upsert after it, which creates the row anew
-    (``__c``; with no delete and an existing row the row is never recreated and
-    later inserts are key violations); and, per column, the last value supplied
-    by an update or upsert (``__b_<column>``), which counts on a recreated row
-    only if it came after the creation. The result equals replaying every
-    change row by row, in any partitioning. The last deletes are written first,
-    so that Spark knows their size and can split a hot key's changes in the
-    join; all else is one partial aggregate over the changes. A target with
-    repeated keys (an extract holding copies) gets each copy updated alike.
+    The lines of each request are first reduced to one row for each key (:func:`fold_requests`), so a key that a third
+    of all lines name costs one row for each request from there on. Of a key's history, only three facts matter: the
+    last delete (``__d``); the first insert or upsert after it, which creates the row anew (``__c``; with no delete and
+    an existing row, later inserts are key violations); and, per column, the last value supplied by an update or upsert
+    (``__b_<column>``), which counts on a recreated row only from its creation on. The result equals replaying every
+    change row by row, in any partitioning.
+
+    These facts are written before they meet the target, so Spark knows their size: where they are few, they go to the
+    target's rows, which stay where they are. A target with repeated keys (an extract holding copies) gets each copy
+    updated alike.
     """
     defaults = defaults or {}
     keys = list(spec.keys)
     payload = [c for c in spec.names if c not in keys]
-    live = events.where(_keys_set(keys))
-    mode, seq = F.col("mode"), F.col("_seq")
-    deletes = materialize(live.where(mode == "delete").groupBy(*[_col(k) for k in keys]).agg(F.max(seq).alias("__d")),
-                          "last-deletes")
-    creates = mode.isin(*CREATING) & (F.col("__d").isNull() | (seq > F.col("__d")))
-    creation = F.struct(seq.alias("__seq"), F.col("_fields").alias("__fields"), *[_col(c) for c in payload])
-    aggs = [F.max("__d").alias("__d"), F.min_by(creation, F.when(creates, seq)).alias("__c")]
+    mode, turn = F.col("mode"), F.col("__turn")
+    steps = materialize(fold_requests(events, spec), "request-steps")
+    deletes = steps.where(mode == "delete").groupBy(*map(_col, keys)).agg(F.max(turn).alias("__d"))
+    creates = mode.isin(*CREATING) & (F.col("__d").isNull() | (turn > F.col("__d")))
+    aggs = [F.max("__d").alias("__d"), F.min_by(F.struct(turn.alias("__turn"), *[f"__c_{c}" for c in payload]), F.when(creates, turn)).alias("__c")]
     for c in payload:
-        aggs.append(F.max_by(F.struct(_col(c).alias("v"), seq.alias("seq")),
-                             F.when(_supplied(c) & mode.isin(*MODIFYING), seq)).alias(f"__b_{c}"))
-    net = live.join(deletes, keys, "left").groupBy(*[_col(k) for k in keys]).agg(*aggs)
-    net = net.select(*[_col(k).alias(f"__k_{k}") for k in keys], "__d", "__c", *[f"__b_{c}" for c in payload],
-                     F.lit(True).alias("__new"))
-    tagged = target.select(*[_col(c) for c in spec.names], F.lit(True).alias("__old"))
-    cond = reduce(lambda a, b: a & b, [tagged[f"`{k}`"] == net[f"__k_{k}"] for k in keys])
-    joined = tagged.join(net, cond, "full")
-    old = F.coalesce(F.col("__old"), F.lit(False))
-    untouched = F.col("__new").isNull()
-    kept = old & F.col("__d").isNull()
-    created = ~kept & F.col("__c").isNotNull()
+        given = F.col(f"__c_{c}").isNotNull() & mode.isin(*MODIFYING)
+        aggs.append(F.max_by(F.struct(F.col(f"__c_{c}.v").alias("v"), turn.alias("turn")), F.when(given, turn)).alias(f"__b_{c}"))
+    net = materialize(steps.join(deletes, keys, "left").groupBy(*map(_col, keys)).agg(*aggs), "net-changes")
+    kept_columns = [target[f"`{c}`"] for c in spec.names]
+    facts = net.select(*[_col(k).alias(f"__k_{k}") for k in keys], "__d", *[f"__b_{c}" for c in payload], "__c")
+    cond = reduce(lambda a, b: a & b, [target[f"`{k}`"] == facts[f"__k_{k}"] for k in keys])
+    kept = target.join(facts, cond, "left").where(F.col("__d").isNull()).select(
+        *[c if name in keys else F.when(F.col(f"__b_{name}").isNotNull(), F.col(f"__b_{name}.v")).otherwise(c).alias(name)
+          for name, c in zip(spec.names, kept_columns, strict=True)])
+    held = _held_keys(target, net.where(F.col("__d").isNull() & F.col("__c").isNotNull()), keys)
+    created = net.where(F.col("__c").isNotNull()).join(held, keys, "left_anti")
     out = []
     for c in spec.columns:
-        if c.name in keys:
-            value = F.when(old, tagged[f"`{c.name}`"]).otherwise(F.col(f"__k_{c.name}"))
-        else:
-            b, first = F.col(f"__b_{c.name}"), F.col("__c")
-            default = defaults.get(c.name, F.lit(None)).cast(c.type_name)
-            value = (F.when(untouched, tagged[f"`{c.name}`"])
-                     .when(kept, F.when(b.isNotNull(), b["v"]).otherwise(tagged[f"`{c.name}`"]))
-                     .when(b["seq"] >= first["__seq"], b["v"])
-                     .when(F.array_contains(first["__fields"], c.name), first[c.name])
-                     .otherwise(default))
+        value = _col(c.name)
+        if c.name not in keys:
+            b, first = F.col(f"__b_{c.name}"), F.col(f"__c.__c_{c.name}")
+            value = (F.when(b["turn"] >= F.col("__c.__turn"), b["v"]).when(first.isNotNull(), first["v"])
+                     .otherwise(defaults.get(c.name, F.lit(None)).cast(c.type_name)))
         out.append(value.cast(c.type_name).alias(c.name))
-    return joined.where(untouched | kept | created).select(*out)
+    return kept.select(*[_col(c.name).cast(c.type_name).alias(c.name) for c in spec.columns]).unionByName(created.select(*out))
 
 
 def count_in_order(target: DataFrame, events: DataFrame, keys) -> DataFrame:
