@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -69,6 +70,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/rowferry-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """The folder under the shared checkpoint folder where a stream over a folder of tables keeps its state.
+
+    It is the same in every session, so a stream that is started again resumes where it stopped.
+    """
+    return f"{checkpoint_root(spark)}/rowferry-streams/{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df, name: str):
     """Write a frame as Parquet to a fresh folder under the checkpoint folder and read it back.
 
