@@ -1,19 +1,14 @@
-"""Pushes into large stored tables that rewrite only the parts they change: by day at once, or by key as a feed arrives."""
+"""Pushes into a large table stored by day that rewrite only the days they change."""
 
 from __future__ import annotations
 
-import copy
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rowferry.model import Catalog, Column, TableSpec
 from rowferry.operators import feed as fd
 from rowferry.plans.feed_jobs import PushFeed, apply_target_feed
-from rowferry.session import configure_session, lasting_dir, materialize, new_work_dir
+from rowferry.session import materialize, new_work_dir
 from rowferry.sources.parted import PART, PartedTable
-from rowferry.streaming.feed_stream import QUARANTINE_SCHEMA, run_until_caught_up, stream_table
 
 NO_DAY = "none"  # the part of rows without a date
 
@@ -70,72 +65,3 @@ def push_rental_by_day(spark: SparkSession, folder: str) -> DataFrame:
     table = PartedTable(spark, new_work_dir(spark, "rental-by-day"), pf.spec("rental").schema)
     table.write(rental, rental.select(F.col(PART).alias("part")).distinct(), 0)
     return materialize(push_by_day(pf, "rental", "rental_date", table), "rental-days")
-
-
-class TableMirror:
-    """A table kept current while its feed streams in, at a cost that follows each batch.
-
-    The table and the changes received so far are stored in ``buckets`` by key. A batch reads and rewrites only the
-    buckets of the keys it names, from the rows before the feed and all their changes in request order, so it doesn't
-    matter in which order lines arrive. A batch that is delivered again starts from the versions before it.
-    ``changed_by`` tells the last request that added a row or matched it with an update or upsert.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, target: str, root: str, buckets: int = 64):
-        configure_session(spark)
-        self.spark, self.folder, self.target, self.root, self.buckets = spark, folder, target, root, buckets
-        spec = Catalog.load(spark, folder).spec(target)
-        self.spec = TableSpec(target, (*spec.columns, Column("changed_by", "bigint")), spec.keys)
-        request = "request_id long, line_no long, mode string, keys array<string>, overrides_key boolean, _seq struct<received_at:timestamp_ntz,request_id:long,line_no:long>"
-        more = T._parse_datatype_string(f"{request}, _fields array<string>, _error string").fields
-        named = {f.name for f in more}
-        self.changes = PartedTable(spark, f"{root}/changes", T.StructType([*[f for f in self.spec.schema if f.name not in named], *more]))
-        self.before = PartedTable(spark, f"{root}/before", self.spec.schema)
-        self.table = PartedTable(spark, f"{root}/table", self.spec.schema)
-        self.quarantine = PartedTable(spark, f"{root}/quarantine", T._parse_datatype_string(QUARANTINE_SCHEMA))
-
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*self.spec.keys), F.lit(self.buckets)).cast("string")
-
-    def start(self) -> None:
-        """Store the table as it is before the feed, unless that is done."""
-        every = self.spark.range(self.buckets).select(F.col("id").cast("string").alias("part"))
-        for table in (self.before, self.table):
-            if table.last_version() is None:
-                rows = self.spark.read.schema(self.spec.schema).parquet(f"{self.folder}/{self.target}.parquet")
-                table.write(rows.withColumn("changed_by", F.lit(None).cast("long")).withColumn(PART, self.bucket()), every, -1)
-
-    def apply(self, lines: DataFrame, batch_id: int) -> None:
-        """Apply a batch of pushed lines."""
-        pf = PushFeed(self.spark, self.folder, lines=lines, only=f"target = '{self.target}'")
-        own = self.spark.range(1).select(F.lit(str(batch_id)).alias("part"))
-        self.quarantine.write(pf.quarantine([self.target]).withColumn(PART, F.lit(str(batch_id))), own, batch_id)
-        new = pf.changes(self.target).where(F.col("_error").isNull()).withColumn("changed_by", F.col("request_id"))
-        new = new.withColumns({"_fields": F.array_append("_fields", F.lit("changed_by")), PART: self.bucket()})
-        new = materialize(new.select(*[f"`{f.name}`" for f in self.changes.schema], PART), "batch-changes")
-        touched = new.select(F.col(PART).alias("part")).distinct()
-        if depends_on_all_rows(pf, self.target):
-            touched = self.spark.range(self.buckets).select(F.col("id").cast("string").alias("part"))
-        touched = materialize(touched, "touched-buckets")
-        if touched.isEmpty():
-            return
-        known = self.changes.read(touched, before=batch_id).unionByName(new).dropDuplicates(["request_id", "line_no"])
-        known = materialize(known, "known-changes")
-        self.changes.write(known, touched, batch_id)
-        current = copy.copy(pf)
-        current.catalog = Catalog({**pf.catalog.tables, self.target: self.spec}, pf.catalog.relations)
-        current._changes = {self.target: known.drop(PART)}
-        rows = apply_target_feed(current, self.target, self.before.read(touched).drop(PART))
-        self.table.write(rows.withColumn(PART, self.bucket()), touched, batch_id)
-
-    def follow(self) -> DataFrame:
-        """Apply all lines that have arrived since the last call, and return the table."""
-        self.start()
-        lines = stream_table(self.spark, self.folder, "push_lines", fd.LINES_SCHEMA)
-        run_until_caught_up(lines.writeStream.foreachBatch(self.apply), f"{self.root}/checkpoint")
-        return self.table.read().drop(PART)
-
-
-def stream_payment_mirror(spark: SparkSession, folder: str) -> DataFrame:
-    """Payment as the streamed feed leaves it, with the request that changed each row last. Called again, it resumes."""
-    return TableMirror(spark, folder, "payment", lasting_dir(spark, "payment-mirror", folder)).follow()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rowferry.model import Catalog
 from rowferry.operators import feed as fd
 from rowferry.operators import push as ops
-from rowferry.session import configure_session, new_work_dir
+from rowferry.session import configure_session, lasting_dir
 from rowferry.sources import ndjson
 
 
@@ -99,33 +99,6 @@ def last_batch(spark: SparkSession, root: str) -> int | None:
     return read_batches(spark, f"{root}-finished", "id bigint").agg(F.max("id")).first()[0]
 
 
-def stream_push(spark: SparkSession, folder: str, target: str, out: str, checkpoint: str) -> DataFrame:
-    """Apply a target's pushed lines as they arrive; returns the table after the last batch.
-
-    Each batch writes its typed change set and its bad lines under its batch
-    id, then recomputes the table from every change received so far: arrival
-    order and batching do not matter, only request order and line number.
-    Each batch's table is written to its own folder.
-    """
-    from rowferry.plans.feed_jobs import PushFeed, apply_target_feed
-
-    configure_session(spark)
-    lines_root, tables_root, quarantine_root = f"{out}/lines", f"{out}/tables", f"{out}/quarantine"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select("request_id", "line_no", "line").write.mode("overwrite").parquet(
-            _batch_dir(lines_root, batch_id))
-        received = read_batches(spark, lines_root, fd.LINES_SCHEMA)
-        pf = PushFeed(spark, folder, lines=received)
-        PushFeed(spark, folder, lines=batch).quarantine().write.mode("overwrite").parquet(_batch_dir(quarantine_root, batch_id))
-        apply_target_feed(pf, target).write.mode("overwrite").parquet(_batch_dir(tables_root, batch_id))
-        finish_batch(spark, tables_root, batch_id)
-
-    lines = stream_table(spark, folder, "push_lines", fd.LINES_SCHEMA)
-    run_until_caught_up(lines.writeStream.foreachBatch(handle), checkpoint)
-    return _latest_table(spark, folder, target, tables_root)
-
-
 def _latest_table(spark: SparkSession, folder: str, target: str, tables_root: str) -> DataFrame:
     """The table written by the last batch, or the source table when no batch has run."""
     spec = Catalog.load(spark, folder).spec(target)
@@ -160,34 +133,18 @@ def stream_update_only(spark: SparkSession, folder: str, target: str, out: str,
 # ----------------------------------------------------------- ready jobs
 
 def stream_export_rental_ndjson(spark: SparkSession, folder: str) -> DataFrame:
-    """Rental exported to NDJSON as a stream, into a new folder with its own checkpoint."""
-    return stream_export(spark, folder, "rental", new_work_dir(spark, "rental-ndjson-stream"),
-                         new_work_dir(spark, "rental-ndjson-stream-checkpoint"))
+    """Rental exported to NDJSON as a stream. Called again, it exports what has arrived since."""
+    return stream_export(spark, folder, "rental", lasting_dir(spark, "rental-ndjson-stream", folder),
+                         lasting_dir(spark, "rental-ndjson-stream-checkpoint", folder))
 
 
 def stream_quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Bad push lines set aside as they stream in."""
-    return stream_quarantine(spark, folder, new_work_dir(spark, "quarantine-stream"),
-                             new_work_dir(spark, "quarantine-stream-checkpoint"))
+    """Bad push lines set aside as they stream in. Called again, it resumes."""
+    return stream_quarantine(spark, folder, lasting_dir(spark, "quarantine-stream", folder),
+                             lasting_dir(spark, "quarantine-stream-checkpoint", folder))
 
 
 def push_stream_renter_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Renter after its update requests, applied as the lines stream in."""
-    return stream_update_only(spark, folder, "renter", new_work_dir(spark, "renter-update-stream"),
-                              new_work_dir(spark, "renter-update-stream-checkpoint"))
-
-
-def apply_push_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Every target table after the whole feed, applied as the lines stream in.
-
-    Returns one row per table with its row count after the last batch.
-    """
-    from functools import reduce
-
-    parts = []
-    for target in ["lang", "store", "film", "renter", "inventory", "rental", "payment"]:
-        table = stream_push(spark, folder, target, new_work_dir(spark, f"{target}-feed-stream"),
-                            new_work_dir(spark, f"{target}-feed-stream-checkpoint"))
-        parts.append(table.agg(F.count(F.lit(1)).alias("rows_after")).select(
-            F.lit(target).alias("table_name"), "rows_after"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """Renter after its update requests, applied as the lines stream in. Called again, it resumes."""
+    return stream_update_only(spark, folder, "renter", lasting_dir(spark, "renter-update-stream", folder),
+                              lasting_dir(spark, "renter-update-stream-checkpoint", folder))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from rowferry.operators import push
 from rowferry.plans import feed_jobs
-from rowferry.plans.parted_pushes import TableMirror, day_of, push_by_day
+from rowferry.plans.parted_pushes import day_of, push_by_day
 from rowferry.sources.parted import PART, PartedTable
+from rowferry.streaming.mirrors import CountsMirror, TableMirror
 from tests.conftest import data_root, rows_of
 from tests.feed_model import KEYS, apply_request, in_order, made_up_feed, write_feed
 
@@ -98,3 +99,16 @@ def test_few_changes_leave_the_target_where_it_lies(spark, small, capsys):
     push.push_upsert(pf.table("payment"), changes, pf.spec("payment")).explain()
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "FullOuter" not in plan
+
+
+def test_streamed_counts_equal_those_of_the_whole_feed(spark, tmp_path):
+    tables, requests = made_up_feed(21, 70)
+    write_feed(spark, f"{data_root()}/sf0.001", str(tmp_path), tables, requests)
+    lines = spark.read.parquet(f"{tmp_path}/push_lines.parquet").collect()
+    random.Random(3).shuffle(lines)
+    mirror = CountsMirror(spark, str(tmp_path), f"{tmp_path}/state")
+    for batch, part in ((0, lines[5:]), (1, lines[:5]), (1, lines[:5])):  # the last batch is delivered twice
+        mirror.apply(spark.createDataFrame(part, "request_id long, line_no long, line string"), batch)
+    found = {r.request_id: (r.received, r.bad, r.violations, r.unmatched, r.affected) for r in mirror.counts.read().collect()}
+    expected = {r["request_id"]: (len(r["lines"]), r["lines"].count(None), *apply_request(tables, r).values()) for r in in_order(requests)}
+    assert found == expected
