@@ -449,33 +449,6 @@ def orphans_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_relations(tables_after_feed(pf), pf.catalog.relations)
 
 
-def apply_push_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the whole feed to every table: quarantine, new tables, key and relation checks.
-
-    Returns one row per table: rows before and after, the folder it was
-    written to, whether its key is still unique and the orphans its child
-    relations hold afterwards.
-    """
-    pf = PushFeed(spark, folder)
-    materialize(pf.quarantine(), "quarantine")
-    after = tables_after_feed(pf)
-    keys = checks.check_all_keys(after, {t: pf.spec(t).keys for t in TARGETS}).select(
-        "table_name", F.col("ok").alias("key_ok"))
-    orphans = (checks.check_relations(after, pf.catalog.relations)
-               .groupBy(F.col("child_table").alias("table_name"))
-               .agg(F.sum("orphan_rows").cast("bigint").alias("orphan_rows")))
-    before = _union([pf.table(t).agg(F.count(F.lit(1)).alias("rows_before"))
-                     .select(F.lit(t).alias("table_name"), "rows_before") for t in TARGETS])
-    after_rows = _union([after[t].agg(F.count(F.lit(1)).alias("rows_after"))
-                         .select(F.lit(t).alias("table_name"), "rows_after",
-                                 F.lit(after[t].inputFiles()[0].rsplit("/", 1)[0] if after[t].inputFiles() else "")
-                                 .alias("written_to")) for t in TARGETS])
-    sizes = before.join(after_rows, "table_name")
-    return (sizes.join(keys, "table_name", "left").join(orphans, "table_name", "left")
-            .select("table_name", "rows_before", "rows_after", "written_to", "key_ok",
-                    F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("bigint").alias("orphan_rows")))
-
-
 def change_parent_check(spark: SparkSession, folder: str) -> DataFrame:
     """Inserted or upserted values of a foreign key that point at no parent row."""
     pf = PushFeed(spark, folder)
