@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -51,14 +52,15 @@ FOLLOW, BEGINS = _automaton()
 
 
 def code_point_classes() -> np.ndarray:
-    """LETTER, NUMBER, OTHER or SPACE for every code point."""
-    import unicodedata
+    """LETTER, NUMBER, OTHER or SPACE for every code point, in the Unicode version that the tokenizer library knows.
 
+    An encoding of single bytes leaves out what its pattern doesn't match, so it returns the members of a class.
+    """
     classes = np.full(0x110000, OTHER, np.uint8)
-    for code in range(0x110000):
-        kind = unicodedata.category(chr(code))[0]
-        if kind in "LN":
-            classes[code] = LETTER if kind == "L" else NUMBER
+    points = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
+        members = tiktoken.Encoding("members", pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+        classes[code_points(bytes(members.encode_ordinary(points)).decode())] = kind
     # White space as Unicode's property has it; str.isspace() would add four control characters.
     classes[[*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = SPACE
     return classes

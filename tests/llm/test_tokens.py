@@ -33,6 +33,16 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark, documents, o
         assert rows[number].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_every_code_point_splits_as_in_the_library(spark, documents):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    # After a letter or number, 's is a slice of its own; after another sign, its apostrophe joins that sign.
+    texts = ["\n".join(f"{chr(c)}'s" for c in range(start, start + 256) if not 0xD800 <= c < 0xE000) for start in range(0, 0x32000, 256)]
+    found = documents(texts).select("doc_id", token_ids(spark, F.col("text")).alias("ids")).collect()
+    assert [row.doc_id for row in found if row.ids != library.encode_ordinary(texts[row.doc_id])] == []
+
+
 def test_packing_places_every_token_once_in_full_sequences(documents, odd_texts):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     library.encode_special_tokens = True
