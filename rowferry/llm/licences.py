@@ -54,6 +54,19 @@ TEMPLATES = [
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
                 "option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                "option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+                 "(at your option) any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                 "(at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                 "(at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
@@ -62,7 +75,15 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 ]
+# The names alone, where they have several words.
+WORK = "This work is licensed under "
+TEMPLATES += [(licence, body.removeprefix(WORK).removeprefix("the ").removeprefix("a ")) for licence, body in TEMPLATES if body.startswith(WORK)]
+# Licences also named by a line of their identifier, and what may follow the identifiers of some.
+IDENTIFIER = "SPDX-License-Identifier: "
+TEMPLATES += [(licence, IDENTIFIER + licence + end) for licence in dict(TEMPLATES)
+              for end in (["", "-only", "-or-later"] if "GPL" in licence else [""])]
 
 
 def words_of(part: Column) -> Column:
@@ -87,13 +108,26 @@ def anchors(pairs: list[str], share: float) -> set[str]:
     return chosen
 
 
+def telling(known: list, least: float) -> list[list[list[str]]]:
+    """For each template, the pairs that tell it from each similar template of another licence."""
+    found = []
+    for row in known:
+        mine, apart = set(row.pairs), set()
+        for other in known:
+            if other.licence != row.licence and 2 * len(mine & set(other.pairs)) >= least * (len(mine) + len(other.pairs)):
+                apart.add(tuple(sorted(mine - set(other.pairs))))
+        found.append([list(pairs) for pairs in sorted(apart) if pairs])
+    return found
+
+
 def scan_licences(documents: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.8,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The licences that each document states: doc_id, ``licence`` (of the best match), ``score`` and ``matches``.
 
     Runs of consecutive lines, from one line to the whole text, are compared with every template whose number
     of word pairs allows a Dice coefficient of ``least``. ``matches`` lists the runs that reach it with their best
-    template, best score first, ties by licence; of runs that overlap, only the best. Documents without a match,
+    template, best score first, ties by licence. A run must also have more than half of the pairs that tell the template
+    from each similar one, so that another version of a licence is not taken for the one that is known. Of runs that overlap, only the best is listed. Documents without a match,
     and with null or empty text, get null, null and an empty list.
     """
     spark = documents.sparkSession
@@ -106,8 +140,10 @@ def scan_licences(documents: DataFrame, templates: list[tuple[str, str]] | None
     stretch = (2 - least) / least
     sizes = [len(row.pairs) for row in known]
     marks = F.array(*map(F.lit, sorted(set().union(*(anchors(row.pairs, 1 - 1 / stretch) for row in known)))))
-    template = F.array(*[F.struct(F.lit(row.licence).alias("licence"), F.array(*map(F.lit, row.pairs)).alias("pairs"))
-                         for row in known])
+    none_apart = F.expr("cast(array() as array<array<string>>)")
+    template = F.array(*[F.struct(F.lit(row.licence).alias("licence"), F.array(*map(F.lit, row.pairs)).alias("pairs"),
+                                  (F.array(*[F.array(*map(F.lit, pairs)) for pairs in apart]) if apart else none_apart).alias("apart"))
+                         for row, apart in zip(known, telling(known, least), strict=True)])
 
     every = F.array(*map(F.lit, sorted(set().union(*(row.pairs for row in known)))))
     most = int(max(sizes) * stretch) + 1
@@ -133,7 +169,8 @@ def scan_licences(documents: DataFrame, templates: list[tuple[str, str]] | None
     def best(run: Column) -> Column:
         size = F.size(run["pairs"])
         close = F.filter(F.col("_templates"), lambda t: (F.size(t["pairs"]) <= size * stretch) & (size <= F.size(t["pairs"]) * stretch))
-        scored = F.transform(close, lambda t: F.struct(
+        told = F.filter(close, lambda t: F.forall(t["apart"], lambda pairs: 2 * F.size(F.array_intersect(run["pairs"], pairs)) > F.size(pairs)))
+        scored = F.transform(told, lambda t: F.struct(
             (-2.0 * F.size(F.array_intersect(run["pairs"], t["pairs"])) / (size + F.size(t["pairs"]))).alias("minus"),
             t["licence"].alias("licence"), (run["first"] - run["last"]).alias("order"), run["first"].alias("first"), run["last"].alias("last")))
         return F.array_min(scored)  # highest coefficient, then first licence by name; of equal runs, the longest comes first

@@ -51,16 +51,21 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     filled = documents.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     split = (filled.withColumn("_words", F.array_remove(F.split("_text", BLANK_RUN), ""))
              .withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^ \x09-\x0D]"))))
-    # Repeated three-word windows: each window's hash, its last bits replaced by the window's place, sorted. A
-    # window is repeated if its hash equals a neighbour's. The longer the text, the more bits its places take.
+    # Repeated three-word windows: each window's hash, its last bits replaced by the window's place, sorted. Only
+    # windows whose hash equals a neighbour's can be repeated. Their words are then sorted and compared likewise,
+    # since the bits that are left of a hash in a very long text are few.
     placed = (split.withColumn("_bits", F.expr("length(bin(size(_words)))"))
               .withColumn("_placed", F.expr(
                   "if(size(_words) < 3, array(), sort_array(transform(sequence(0, size(_words) - 3), i -> shiftleft("
                   "shiftright(xxhash64(_words[i], _words[i + 1], _words[i + 2]), _bits), _bits) + i)))")))
-    repeated = placed.withColumn("_repeated", F.expr(
+    likely = placed.withColumn("_likely", F.expr(
         "sort_array(transform(filter(_placed, (w, k) -> shiftright(w, _bits) <=> shiftright(get(_placed, k - 1), _bits) "
-        "or shiftright(w, _bits) <=> shiftright(get(_placed, k + 1), _bits)), "
-        "w -> w - shiftleft(shiftright(w, _bits), _bits)))"))
+        "or shiftright(w, _bits) <=> shiftright(get(_placed, k + 1), _bits)), w -> struct("
+        "concat_ws(' ', slice(_words, int(w - shiftleft(shiftright(w, _bits), _bits)) + 1, 3)) as words, "
+        "int(w - shiftleft(shiftright(w, _bits), _bits)) as place)))"))
+    repeated = likely.withColumn("_repeated", F.expr(
+        "sort_array(transform(filter(_likely, (w, k) -> w.words <=> get(_likely, k - 1).words or w.words <=> get(_likely, k + 1).words), "
+        "w -> w.place))"))
     counts = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),

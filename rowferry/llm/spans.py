@@ -40,6 +40,37 @@ def spans_in(text: str, hint: str, pattern: str) -> Column:
     return F.when(F.col(text).rlike(hint), located(text, pattern)).otherwise(F.expr(f"cast(array() as {SPAN})"))
 
 
+def described(spans: str, features: dict[str, str]) -> str:
+    """SQL for an array of structs with the features of each span x, so that trees read numbers; ``found`` is x itself."""
+    return f"transform({spans}, x -> struct(x as found, {', '.join(f'double({sql}) as {name}' for name, sql in features.items())}))"
+
+
+def quoted(pattern: str) -> str:
+    """The text as an SQL literal."""
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def filled(mask: Column, seed: Column) -> Column:
+    """The mask with a random sign in place of each ``#`` (digit), ``@`` (capital), ``%`` (small letter), ``~`` (any of them)
+    and ``^`` (hexadecimal digit)."""
+    signs = {"#": "0123456789", "@": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "%": "abcdefghijklmnopqrstuvwxyz"}
+    signs |= {"~": "".join(signs.values()), "^": "0123456789abcdef"}
+
+    def sign(letter: Column, place: Column) -> Column:
+        drawn = F.xxhash64(seed, place)
+        out = letter
+        for mark, choice in signs.items():
+            out = F.when(letter == mark, F.substr(F.lit(choice), F.pmod(drawn, F.lit(len(choice))).cast("int") + 1, F.lit(1))).otherwise(out)
+        return out
+
+    return F.array_join(F.transform(F.split(mask, ""), sign), "")
+
+
+def drawn(choices: list[str], seed: Column, salt: int) -> Column:
+    """One of the texts, at random."""
+    return F.get(F.array(*map(F.lit, choices)), F.pmod(F.xxhash64(seed, F.lit(salt)), F.lit(len(choices))).cast("int"))
+
+
 def _tree(node, features: list[str], leaf) -> str:
     if node.subtreeDepth() == 0:
         return f"{leaf(node)!r}D"
@@ -49,8 +80,8 @@ def _tree(node, features: list[str], leaf) -> str:
 
 
 def _fit(labelled: DataFrame, features: dict[str, str], estimator, samples: int):
-    sample = bounded_sample(labelled.select("label", "x", "x.match"), "label", "match", samples)
-    numbers = sample.select(F.col("label").cast("double"), *[F.expr(f"cast({f} as double)").alias(name) for name, f in features.items()])
+    sample = bounded_sample(labelled.select("label", "x", F.concat_ws("\n", "x.before", "x.match").alias("key")), "label", "key", samples)
+    numbers = sample.select(F.col("label").cast("double"), F.expr(f"{described('array(x)', features)}[0]").alias("x")).select("label", "x.*").drop("found")
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(numbers).select("label", "features")
     vectors = vectors.repartition(4).cache()
     try:
@@ -62,16 +93,15 @@ def _fit(labelled: DataFrame, features: dict[str, str], estimator, samples: int)
 
 def boosted_trees(labelled: DataFrame, features: dict[str, str], samples: int = 2000, trees: int = 10, depth: int = 3,
                   seed: int = 1) -> str | None:
-    """Gradient-boosted trees as an SQL expression of the features; its value is the probability of label 1.
+    """Gradient-boosted trees as an SQL expression of an x that ``described`` makes; its value is the probability of label 1.
 
-    ``labelled`` has a ``label`` (0 or 1) and a struct ``x``, whose field ``match`` tells rows apart. The
-    features are SQL of ``x``, so the expression also fits a lambda over an array of such structs. At most
-    ``samples`` rows of each label are fitted. None if only one label occurs.
+    ``labelled`` has a ``label`` (0 or 1) and a struct ``x``, whose fields ``before`` and ``match`` tell rows apart.
+    The features are SQL of ``x``. At most ``samples`` rows of each label are fitted. None if only one label occurs.
     """
     model = _fit(labelled, features, GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed), samples)
     if model is None:
         return None
-    parts = [f"{weight!r}D * {_tree(tree._java_obj.rootNode(), list(features.values()), lambda node: node.prediction())}"
+    parts = [f"{weight!r}D * {_tree(tree._java_obj.rootNode(), [f"x.{name}" for name in features], lambda node: node.prediction())}"
              for tree, weight in zip(model.trees, model.treeWeights, strict=True)]
     return f"1 / (1 + exp(-2 * ({' + '.join(parts)})))"
 
@@ -87,5 +117,5 @@ def random_forest(labelled: DataFrame, features: dict[str, str], samples: int =
         stats = [node.impurityStats().stats()[k] for k in (0, 1)]
         return stats[1] / sum(stats)
 
-    parts = [_tree(tree._java_obj.rootNode(), list(features.values()), share) for tree in model.trees]
+    parts = [_tree(tree._java_obj.rootNode(), [f"x.{name}" for name in features], share) for tree in model.trees]
     return f"({' + '.join(parts)}) / {len(parts)}D"
