@@ -117,7 +117,7 @@ def label_by_format(found: DataFrame, samples: int = 1000) -> DataFrame:
 
 def fit_secrets(labelled: DataFrame, samples: int = 4000) -> str | None:
     """The forest, from findings with a ``label`` (1 for a secret); at most ``samples`` of each label. None without both."""
-    return random_forest(labelled.select("label", F.struct("match", "before", "after", "path").alias("x")), FEATURES, samples, depth=8)
+    return random_forest(labelled.select("label", F.struct("match", "before", "after", "path").alias("x")), FEATURES, samples, depth=6)
 
 
 def secrets_of(model: str | None, threshold: float = 0.5, reviewed: bool = False) -> Column:
