@@ -81,6 +81,21 @@ def test_compact_lines_have_the_effect_of_the_feed(feed):
     assert sorted((r.target, r.mode, r.value) for r in written.collect()) == sorted((r.target, r.mode, r.line) for r in rows)
 
 
+def test_many_requests_by_email_and_truncates_rewrite_no_table_in_between(spark, tmp_path, monkeypatch):
+    tables, requests = made_up_feed(4, 700)
+    requests = [r for r in requests if r["target"] in ("renter", "lang") and r["keys"] in (None, ["email"]) and (r["target"] == "lang" or r["mode"] != "truncate")]
+    assert sum(r["keys"] is not None for r in requests) > 10 and sum(r["mode"] == "truncate" for r in requests) > 2
+    write_feed(spark, f"{data_root()}/sf0.001", str(tmp_path), tables, requests)
+    written, materialize = [], feed_jobs.materialize
+    monkeypatch.setattr(feed_jobs, "materialize", lambda frame, name: written.append(name) or materialize(frame, name))
+    pf = PushFeed(spark, str(tmp_path))
+    found = {t: contents([r.asDict() for r in feed_jobs.apply_target_feed(pf, t).collect()], t) for t in ("renter", "lang")}
+    assert not [name for name in written if name.endswith("-state")]
+    for request in in_order(requests):
+        apply_request(tables, request)
+    assert found == {t: contents(tables[t], t) for t in found}
+
+
 @pytest.mark.parametrize("keys", [None, ["rental_id"]])
 def test_upserts_by_rental_equal_a_replay(spark, tmp_path, keys):
     tables, requests = made_up_feed(5, 900)
