@@ -105,3 +105,41 @@ def all_or_nothing_inserts(pairs: DataFrame, requests: DataFrame) -> DataFrame:
             .when(F.coalesce(F.col("__waiting"), F.lit(0)) == 0, F.lit("applied")).alias("status"))
         state = materialize(decided, "insert-requests")
     return state.select("request_id", (F.col("status") == "applied").alias("applied"), "error")
+
+
+def reload_with_children(loads: DataFrame, requests: list[tuple[int, bool]], before: DataFrame, children: DataFrame) -> list[tuple[int, int, bool]]:
+    """Outcome of truncate-and-load requests checked against the rows they would orphan, in request order.
+
+    ``loads``: the distinct (request_id, key) that each request loads. ``requests``: (request_id, disable_constraints) in
+    order. ``before``: the keys present before the first one. ``children``: (first, second, n) child rows for each
+    pair of keys that they refer to, either of which may be null.
+
+    A request is judged on what the last applied request before it left. All requests are judged at once, at first as if
+    only those that disable constraints applied, and again where this turns out to name another request. Each round
+    settles at least the earliest open request. Only ids and counts of requests reach the driver. Returns
+    (request_id, orphaned, applied).
+    """
+    spark = loads.sparkSession
+    places = spark.createDataFrame([(i + 1, r) for i, (r, _) in enumerate(requests)], "place long, request_id long")
+    referred = children.select(F.explode(F.array("first", "second")).alias("key")).where("key is not null").distinct()
+    states = (loads.join(places, "request_id").select("place", "key").unionByName(before.select(F.lit(0).cast("long").alias("place"), "key").distinct())
+              .join(referred, "key", "left_semi"))
+    states = materialize(states, "loaded-keys")
+    orphaned, judged = [0] * len(requests), [-1] * len(requests)
+    applied = [free for _, free in requests]
+    while True:
+        last, previous = 0, []
+        for i, done in enumerate(applied):
+            previous.append(last)
+            last = i + 1 if done else last
+        again = [(i + 1, p) for i, p in enumerate(previous) if judged[i] != p]
+        if not again:
+            return [(r, n, done) for (r, _), n, done in zip(requests, orphaned, applied, strict=True)]
+        turns = spark.createDataFrame(again, "place long, previous long")
+        lost = (turns.join(states.select(F.col("place").alias("previous"), "key"), "previous")
+                .join(states, ["place", "key"], "left_anti").select("place", "key"))
+        hit = lost.join(children, (F.col("key") == F.col("first")) | (F.col("key") == F.col("second"))).select("place", "first", "second", "n").distinct()
+        counts = {r.place: r.n for r in hit.groupBy("place").agg(F.sum("n").alias("n")).collect()}
+        for place, p in again:
+            judged[place - 1], orphaned[place - 1] = p, counts.get(place, 0)
+            applied[place - 1] = requests[place - 1][1] or not counts.get(place)

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry.operators.constraints import all_or_nothing_inserts, delete_with_children
+from rowferry.operators.constraints import all_or_nothing_inserts, delete_with_children, reload_with_children
 
 
 def _delete_model(requests, pairs, exists, children):
@@ -61,3 +61,20 @@ def test_all_or_nothing_inserts_match_sequential_model(spark, seed):
         spark.createDataFrame(sorted(pairs), "request_id bigint, key bigint"),
         spark.createDataFrame(requests, "request_id bigint, seq bigint, error string"))
     assert {r["request_id"]: r["applied"] for r in got.collect()} == _insert_model(requests, pairs)
+
+
+def test_many_reloads_are_judged_together_as_one_after_the_other(spark):
+    rng = random.Random(4)
+    requests = [(900 - i, rng.random() < 0.1) for i in range(60)]
+    loads = {r: set(rng.sample(range(6), rng.randint(2, 6))) for r, _ in requests}
+    films = [(a, b, rng.randint(1, 9)) for a in range(5) for b in (None, 0, 3) if rng.random() < 0.6]
+    expected, state = [], {0, 1, 2}
+    for request, free in requests:
+        lost = state - loads[request]
+        orphaned = sum(n for a, b, n in films if a in lost or b in lost)
+        applied = free or not orphaned
+        expected.append((request, orphaned, applied))
+        state = loads[request] if applied else state
+    found = reload_with_children(spark.createDataFrame([(r, k) for r, keys in loads.items() for k in keys], "request_id long, key long"), requests,
+                                 spark.createDataFrame([(0,), (1,), (2,)], "key long"), spark.createDataFrame(films, "first long, second long, n long"))
+    assert found == expected
