@@ -96,6 +96,20 @@ def test_many_requests_by_email_and_truncates_rewrite_no_table_in_between(spark,
     assert found == {t: contents(tables[t], t) for t in found}
 
 
+def test_deletes_by_store_and_film_rewrite_no_table_in_between(spark, tmp_path, monkeypatch):
+    tables, requests = made_up_feed(4, 700)
+    requests = [r for r in requests if r["target"] == "inventory" and r["mode"] != "truncate"]
+    assert sum(r["keys"] is not None for r in requests) > 3
+    write_feed(spark, f"{data_root()}/sf0.001", str(tmp_path), tables, requests)
+    written, materialize = [], feed_jobs.materialize
+    monkeypatch.setattr(feed_jobs, "materialize", lambda frame, name: written.append(name) or materialize(frame, name))
+    found = feed_jobs.apply_target_feed(PushFeed(spark, str(tmp_path)), "inventory").collect()
+    assert "inventory-state" not in written
+    for request in in_order(requests):
+        apply_request(tables, request)
+    assert contents([r.asDict() for r in found], "inventory") == contents(tables["inventory"], "inventory")
+
+
 @pytest.mark.parametrize("keys", [None, ["rental_id"]])
 def test_upserts_by_rental_equal_a_replay(spark, tmp_path, keys):
     tables, requests = made_up_feed(5, 900)
