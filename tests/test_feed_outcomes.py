@@ -110,6 +110,22 @@ def test_deletes_by_store_and_film_rewrite_no_table_in_between(spark, tmp_path,
     assert contents([r.asDict() for r in found], "inventory") == contents(tables["inventory"], "inventory")
 
 
+def test_updates_by_a_shared_email_cost_rows_plus_requests(spark, tmp_path):
+    tables, _ = made_up_feed(1, 0)
+    # Made up for this test: a mailbox that 40 renters share and 30 requests match on, while others leave and join it.
+    tables["renter"] = [{"renter_id": k, "store_id": 1, "first_name": "a", "email": "shared"} for k in range(40)]
+    requests = [{"request_id": i, "target": "renter", "mode": "update", "keys": ["email"], "disable_constraints": True,
+                 "lines": [{"email": "shared", "first_name": "b"}]} for i in range(30)]
+    for i in range(0, 30, 5):
+        requests.insert(2 * i // 5 * 3, {"request_id": 100 + i, "target": "renter", "mode": "upsert", "keys": None, "disable_constraints": True,
+                                         "lines": [{"renter_id": i, "email": "own"}, {"renter_id": 50 + i, "email": "shared"}]})
+    write_feed(spark, f"{data_root()}/sf0.001", str(tmp_path), tables, requests)
+    pf = PushFeed(spark, str(tmp_path))
+    assert feed_outcomes.feed_steps(pf, [], ["renter"])[0].count() <= 40 + len(requests) + 20
+    found = {r.request_id: r.affected for r in feed_outcomes.request_counts(pf, ["renter"]).collect()}
+    assert found == {r["request_id"]: apply_request(tables, r)["affected"] for r in in_order(requests)}
+
+
 @pytest.mark.parametrize("keys", [None, ["rental_id"]])
 def test_upserts_by_rental_equal_a_replay(spark, tmp_path, keys):
     tables, requests = made_up_feed(5, 900)
