@@ -18,7 +18,7 @@ from rowferry.operators import feed as fd
 from rowferry.plans.feed_jobs import TARGETS, PushFeed, apply_target_feed
 from rowferry.plans.feed_outcomes import request_counts, valid_requests
 from rowferry.plans.parted_pushes import depends_on_all_rows
-from rowferry.session import configure_session, lasting_dir, materialize
+from rowferry.session import configure_session, lasting_dir, materialize, side_by_side
 from rowferry.sources.parted import PART, PartedTable
 from rowferry.streaming.feed_stream import QUARANTINE_SCHEMA, run_until_caught_up, stream_table
 
@@ -98,18 +98,16 @@ def stream_payment_mirror(spark: SparkSession, folder: str) -> DataFrame:
 def apply_push_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the whole feed to all tables in one stream; returns each table's rows. Called again, it resumes."""
     root = lasting_dir(spark, "feed-mirror", folder)
-    mirrors = [TableMirror(spark, folder, target, f"{root}/{target}") for target in TARGETS]
-    for mirror in mirrors:
-        mirror.start()
+    mirrors = {target: TableMirror(spark, folder, target, f"{root}/{target}") for target in TARGETS}
+    side_by_side(lambda target: mirrors[target].start(), TARGETS)
 
     def apply(lines: DataFrame, batch_id: int) -> None:
         lines = materialize(lines, "received-lines")
-        for mirror in mirrors:
-            mirror.apply(lines, batch_id)
+        side_by_side(lambda target: mirrors[target].apply(lines, batch_id), TARGETS)
 
     follow(spark, folder, apply, root)
     return reduce(DataFrame.unionByName, [m.table.read().agg(F.count(F.lit(1)).alias("rows_after")).select(F.lit(m.target).alias("table_name"), "rows_after")
-                                          for m in mirrors])
+                                          for m in mirrors.values()])
 
 
 class CountsMirror:
