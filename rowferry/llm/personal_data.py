@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowferry.llm.sampling import bounded_sample
 from rowferry.llm.spans import boosted_trees, described, drawn, filled, quoted, spans_in
 from rowferry.session import materialize
 
@@ -115,44 +114,63 @@ def examples(spark: SparkSession, size: int = 6000) -> DataFrame:
     are personal behind any word.
     """
     words_before = TELLING | {"thing": [*TELLING["thing"], "see", "and", "the", "with", "for", "there", "x", "la", "und", "est"]}
-    phrases = None
     kinds = [kind for kind in TELLING if kind != "thing"]
     cases = [(kind, kind, 1) for kind in kinds] + [("thing", kind, 0) for kind in MASKS] + [(kind, "thing", 0) for kind in kinds if kind != "bank"]
-    for salt, (words, masks, label) in enumerate(cases):
-        seed = F.xxhash64("id", F.lit(salt))
-        value = filled(drawn(MASKS[masks], seed, 1), seed)
-        checked = F.expr(f"if(value like 'DE%', concat('DE', lpad(98 - {REMAINDER.format("concat('DE00', substring(replace(value, ' ', ''), 5))")}, 2, '0'), "
-                         "substring(value, 5)), value)")
-        rows = (spark.range(0, size // len(cases), 1, 1).select(value.alias("value"), drawn(words_before[words], seed, 2).alias("word"),
-                                                       drawn([" ", ": ", " is ", " on ", " no. ", " number "], seed, 3).alias("link"))
-                .select(F.concat("word", "link", checked).alias("text"), F.when(F.col("value").startswith("DE"), 1).otherwise(label).alias("label")))
-        phrases = rows if phrases is None else phrases.union(rows)
-    return proposals(phrases).select("label", F.explode("wide").alias("x"))
-
-
-def fit_personal(proposed: DataFrame, labelled: DataFrame | None = None, samples: int = 4000, precision: float = 0.95) -> PersonalModel:
+    case, seed = F.pmod("id", F.lit(len(cases))).cast("int"), F.xxhash64(F.expr(f"id div {len(cases)}"), F.pmod("id", F.lit(len(cases))).cast("int"))
+
+    def of_case(choices: list[list[str]]) -> Column:
+        return F.get(F.array(*[F.array(*map(F.lit, texts)) for texts in choices]), case)
+
+    value = filled(drawn(of_case([MASKS[masks] for _, masks, _ in cases]), seed, 1), seed)
+    checked = F.expr(f"if(value like 'DE%', concat('DE', lpad(98 - {REMAINDER.format("concat('DE00', substring(replace(value, ' ', ''), 5))")}, 2, '0'), "
+                     "substring(value, 5)), value)")
+    phrases = (spark.range(0, size // len(cases) * len(cases), 1, 1)
+               .select(value.alias("value"), drawn(of_case([words_before[words] for words, _, _ in cases]), seed, 2).alias("word"),
+                       drawn([" ", ": ", " is ", " on ", " no. ", " number "], seed, 3).alias("link"),
+                       F.get(F.array(*[F.lit(label) for _, _, label in cases]), case).alias("label"))
+               .select(F.concat("word", "link", checked).alias("text"), F.when(F.col("value").startswith("DE"), 1).otherwise(F.col("label")).alias("label")))
+    return proposals(materialize(phrases, "personal-phrases")).select("label", F.explode("wide").alias("x"))
+
+
+def _counted(labelled: DataFrame, own: bool) -> DataFrame:
+    """How many labelled proposals look the same to the trees: ``n`` for each label, kind and combination of features.
+
+    A quarter of all proposals is marked as ``held_out``; ``own`` marks the corpus' numbers.
+    """
+    held_out = F.pmod(F.xxhash64("x.before", "x.match"), F.lit(4)) == 0
+    seen = labelled.select("label", F.col("x.kind").alias("kind"), held_out.alias("held_out"), F.lit(own).alias("own"),
+                           *[F.expr(f"double({sql})").alias(name) for name, sql in FORMAT.items()])
+    return seen.groupBy(*seen.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
+def fit_personal(proposed: DataFrame, labelled: DataFrame | None = None, own_weight: int = 1000, precision: float = 0.95) -> PersonalModel:
     """Fit the trees on three quarters of the labelled proposals, and set each kind's threshold on the rest.
 
     ``labelled`` holds reviewed proposals (label 0 or 1, and x as in ``wide``). Without it, made-up examples are used,
-    and with them the corpus' numbers that no telling word precedes, as harmless. The threshold of a kind lies
-    just below the least score from which on at least ``precision`` of its held-out proposals are personal. At most ``samples`` proposals of
-    each label are fitted; all thresholds are set on as many again at most.
+    and with them all of the corpus' numbers that no telling word precedes, as harmless. These are far more than the
+    examples in a large corpus, so beyond ``own_weight`` of them each counts less, and all together as much as that many.
+    The threshold of a kind lies just below the least score from which on at least ``precision`` of its held-out
+    proposals are personal. Proposals that look the same to the trees are counted, so all of them are learnt from.
     """
     if labelled is None:
         known = " + ".join(FORMAT[name] for name in TELLING)
-        plain = proposed.select(F.lit(0).alias("label"), F.explode("wide").alias("x")).where(F.expr(f"{known} = 0 and {FORMAT['valid']} = 0"))
-        labelled = examples(proposed.sparkSession).union(bounded_sample(plain.withColumn("key", F.col("x.match")), "label", "key", samples // 4).drop("key"))
-    labelled = materialize(labelled.select("label", "x"), "personal-examples")
-    held_out = F.pmod(F.xxhash64("x.before", "x.match"), F.lit(4)) == 0
-    trees = boosted_trees(labelled.where(~held_out), FORMAT, samples, trees=12, depth=4)
+        plain = proposed.select(F.explode("wide").alias("x")).where(F.expr(f"{known} = 0 and {FORMAT['valid']} = 0")).select(F.lit(0).alias("label"), "x")
+        counted = _counted(examples(proposed.sparkSession), False).union(_counted(plain, True))
+    else:
+        counted = _counted(labelled.where("label is not null"), False)
+    counted = materialize(counted, "personal-examples")
+    numbers = counted.where("own").agg(F.sum("n")).first()[0] or 0
+    counted = counted.withColumn("weight", F.col("n") * F.when(F.col("own"), min(1.0, own_weight / max(1, numbers))).otherwise(1.0))
+    trees = boosted_trees(counted.where("not held_out"), list(FORMAT), trees=12, depth=4)
     if trees is None:
         return PersonalModel()
-    rest = bounded_sample(labelled.where(held_out).withColumn("key", F.concat_ws("\n", "x.before", "x.match")), "label", "key", samples)
-    scored = rest.select("label", "x.kind", F.expr(f"transform({described('array(x)', FORMAT)}, x -> {trees})[0]").alias("score"))
-    best_first = Window.partitionBy("kind").orderBy(F.desc("score"))  # averages are by range: equal scores share one
+    features = f"named_struct({', '.join(f"'{name}', {name}" for name in FORMAT)})"
+    scored = (counted.where("held_out").withColumn("score", F.expr(f"transform(array({features}), x -> {trees})[0]"))
+              .groupBy("kind", "score").agg(F.sum("weight").alias("all"), F.sum(F.col("weight") * F.col("label")).alias("personal")))
+    best_first = Window.partitionBy("kind").orderBy(F.desc("score"))  # one row for each score that the trees can give
     middle = (F.col("score") + F.coalesce(F.lead("score").over(best_first), F.lit(0.0))) / 2
-    least = (scored.withColumns({"right": F.avg("label").over(best_first), "middle": middle})
-             .where((F.col("right") >= precision) & (F.col("label") == 1)).groupBy("kind").agg(F.min("middle").alias("least")).collect())
+    least = (scored.withColumns({"right": F.sum("personal").over(best_first) / F.sum("all").over(best_first), "middle": middle})
+             .where((F.col("right") >= precision) & (F.col("personal") > 0)).groupBy("kind").agg(F.min("middle").alias("least")).collect())
     return PersonalModel(trees, {row.kind: row.least for row in least})
 
 

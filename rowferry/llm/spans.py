@@ -1,6 +1,6 @@
 """Finding candidate spans in texts, and scoring them with tree models, in SQL expressions only.
 
-Tree ensembles are fitted with Spark ML on a bounded sample and then written out as one SQL expression.
+Tree ensembles are fitted with Spark ML and then written out as one SQL expression.
 So documents are scored where they are read: spans are not exploded, shuffled or joined back.
 """
 
@@ -66,9 +66,10 @@ def filled(mask: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(mask, ""), sign), "")
 
 
-def drawn(choices: list[str], seed: Column, salt: int) -> Column:
+def drawn(choices: list[str] | Column, seed: Column, salt: int) -> Column:
     """One of the texts, at random."""
-    return F.get(F.array(*map(F.lit, choices)), F.pmod(F.xxhash64(seed, F.lit(salt)), F.lit(len(choices))).cast("int"))
+    texts = choices if isinstance(choices, Column) else F.array(*map(F.lit, choices))
+    return F.get(texts, F.pmod(F.xxhash64(seed, F.lit(salt)), F.size(texts)).cast("int"))
 
 
 def _tree(node, features: list[str], leaf) -> str:
@@ -91,24 +92,33 @@ def _fit(labelled: DataFrame, features: dict[str, str], estimator, samples: int)
         vectors.unpersist()
 
 
-def boosted_trees(labelled: DataFrame, features: dict[str, str], samples: int = 2000, trees: int = 10, depth: int = 3,
-                  seed: int = 1) -> str | None:
+def boosted_trees(counted: DataFrame, features: list[str], trees: int = 10, depth: int = 3, seed: int = 1) -> str | None:
     """Gradient-boosted trees as an SQL expression of an x that ``described`` makes; its value is the probability of label 1.
 
-    ``labelled`` has a ``label`` (0 or 1) and a struct ``x``, whose fields ``before`` and ``match`` tell rows apart.
-    The features are SQL of ``x``. At most ``samples`` rows of each label are fitted. None if only one label occurs.
+    ``counted`` has a ``label`` (0 or 1), a column for each feature, and in ``weight`` how much the examples count that
+    share these. So every example can be fitted, at a cost that follows the number of different ones. None if only one
+    label occurs.
     """
-    model = _fit(labelled, features, GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed), samples)
-    if model is None:
-        return None
-    parts = [f"{weight!r}D * {_tree(tree._java_obj.rootNode(), [f"x.{name}" for name in features], lambda node: node.prediction())}"
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(counted.withColumn("label", F.col("label").cast("double")))
+    vectors = vectors.select("label", "features", "weight").cache()
+    try:
+        if vectors.select("label").distinct().count() < 2:
+            return None
+        model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed, weightCol="weight").fit(vectors)
+    finally:
+        vectors.unpersist()
+    parts = [f"{weight!r}D * {_tree(tree._java_obj.rootNode(), [f'x.{name}' for name in features], lambda node: node.prediction())}"
              for tree, weight in zip(model.trees, model.treeWeights, strict=True)]
     return f"1 / (1 + exp(-2 * ({' + '.join(parts)})))"
 
 
 def random_forest(labelled: DataFrame, features: dict[str, str], samples: int = 2000, trees: int = 15, depth: int = 5,
                   seed: int = 1) -> str | None:
-    """A random forest, in the same form as ``boosted_trees``."""
+    """A random forest, in the same form as ``boosted_trees``.
+
+    ``labelled`` has a ``label`` (0 or 1) and a struct ``x``, whose fields ``before`` and ``match`` tell rows apart.
+    The features are SQL of ``x``. At most ``samples`` rows of each label are fitted.
+    """
     model = _fit(labelled, features, RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed), samples)
     if model is None:
         return None
