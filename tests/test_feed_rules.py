@@ -9,7 +9,9 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from rowferry.functions.jsonline import parse_object, trim_line
 from rowferry.plans import feed_jobs
 
 MODES = {"insert", "update", "delete", "upsert", "truncate"}
@@ -221,3 +223,10 @@ def test_renter_updates_match_line_by_line_replay(spark, medium):
                 rows[key][i] = _typed(obj[name], type_name)
     got = {tuple(r) for r in feed_jobs.push_update_renter(spark, medium).select(*names).collect()}
     assert got == {tuple(r) for r in rows.values()}
+
+
+def test_long_white_space_inside_a_line(spark):
+    gap = " " * 400_000
+    lines = spark.createDataFrame([(f' \t{{"a":{gap}1}}\r\n',), (" \v\f\n",), (gap,)], "line string")
+    rows = lines.select(trim_line(F.col("line")).alias("text")).select("text", F.map_keys(parse_object(F.col("text"))).alias("names")).collect()
+    assert [(r.text, r.names) for r in rows] == [(f'{{"a":{gap}1}}', ["a"]), ("", None), ("", None)]
