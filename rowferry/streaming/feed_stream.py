@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rowferry.model import Catalog
 from rowferry.operators import feed as fd
 from rowferry.operators import push as ops
-from rowferry.session import configure_session, lasting_dir
+from rowferry.session import configure_session, lasting_dir, materialize
 from rowferry.sources import ndjson
 
 
@@ -68,7 +68,7 @@ def stream_quarantine(spark: SparkSession, folder: str, out: str, checkpoint: st
     configure_session(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pf = PushFeed(spark, folder, lines=batch)
+        pf = PushFeed(spark, folder, lines=materialize(batch, "received-lines"))
         pf.quarantine().write.mode("overwrite").parquet(_batch_dir(out, batch_id))
 
     lines = stream_table(spark, folder, "push_lines", fd.LINES_SCHEMA)
@@ -116,7 +116,7 @@ def stream_update_only(spark: SparkSession, folder: str, target: str, out: str,
     changes_root, tables_root, quarantine_root = f"{out}/changes", f"{out}/tables", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pf = PushFeed(spark, folder, lines=batch)
+        pf = PushFeed(spark, folder, lines=materialize(batch, "received-lines"))
         pf.quarantine().write.mode("overwrite").parquet(_batch_dir(quarantine_root, batch_id))
         fd.good_changes(pf.changes(target), "update").write.mode("overwrite").parquet(
             _batch_dir(changes_root, batch_id))

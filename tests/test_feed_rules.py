@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowferry.functions.jsonline import parse_object, trim_line
+from rowferry.operators import feed as fd
 from rowferry.plans import feed_jobs
 
 MODES = {"insert", "update", "delete", "upsert", "truncate"}
@@ -230,3 +231,16 @@ def test_long_white_space_inside_a_line(spark):
     lines = spark.createDataFrame([(f' \t{{"a":{gap}1}}\r\n',), (" \v\f\n",), (gap,)], "line string")
     rows = lines.select(trim_line(F.col("line")).alias("text")).select("text", F.map_keys(parse_object(F.col("text"))).alias("names")).collect()
     assert [(r.text, r.names) for r in rows] == [(f'{{"a":{gap}1}}', ["a"]), ("", None), ("", None)]
+
+
+def test_lines_are_sorted_only_if_some_are_repeated(spark, small):
+    requests = [r.request_id for r in spark.read.parquet(f"{small}/push_requests.parquet").orderBy("request_id").limit(2).collect()]
+    lines = [(requests[0], 1, "{}"), (requests[0], 2, "{}"), (requests[1], 1, "{}"), (-1, 1, "{}")]
+
+    def received(rows):
+        return feed_jobs.PushFeed(spark, small, lines=spark.createDataFrame(rows, fd.LINES_SCHEMA)).received
+
+    once, repeated = received(lines), received(lines + lines[:2])
+    assert "Aggregate" not in once._jdf.queryExecution().toString()
+    for frame in (once, repeated):
+        assert sorted((r.request_id, r.line_no) for r in frame.collect()) == sorted(line[:2] for line in lines[:3])
