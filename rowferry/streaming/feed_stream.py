@@ -26,10 +26,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema) -> DataFra
     """A table of a folder read as a stream of arriving files.
 
     The table is ``<name>.parquet``, a file or a folder of part files, and any later
-    ``<name>.<part>.parquet``.
+    ``<name>.<part>.parquet``. A batch takes all files that have arrived, since some jobs work through what they have
+    received so far once for each batch.
     """
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
-            .parquet(f"{folder}/{name}{{,.*}}.parquet"))
+    return spark.readStream.schema(schema).parquet(f"{folder}/{name}{{,.*}}.parquet")
 
 
 def run_until_caught_up(writer, checkpoint: str):

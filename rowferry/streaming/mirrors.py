@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from rowferry.model import Catalog, Column, TableSpec
 from rowferry.operators import feed as fd
-from rowferry.plans.feed_jobs import TARGETS, PushFeed, apply_target_feed
+from rowferry.plans.feed_jobs import TARGETS, PushFeed, apply_target_feed, without_copies
 from rowferry.plans.feed_outcomes import request_counts, valid_requests
 from rowferry.plans.parted_pushes import depends_on_all_rows
 from rowferry.session import configure_session, lasting_dir, materialize, side_by_side
@@ -133,8 +133,7 @@ class CountsMirror:
         if not targets:
             return
         parts = self.spark.createDataFrame([(t,) for t in targets], "part string")
-        known = self.lines.read(parts, before=batch_id).unionByName(new.select("request_id", "line_no", "line", PART))
-        known = materialize(known.dropDuplicates(["request_id", "line_no"]), "known-lines")
+        known = without_copies(self.lines.read(parts, before=batch_id).unionByName(new.select("request_id", "line_no", "line", PART)))
         self.lines.write(known, parts, batch_id)
         names = ", ".join(f"'{t}'" for t in targets)
         pf = PushFeed(self.spark, self.folder, lines=known, only=f"target in ({names})")

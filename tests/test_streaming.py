@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from rowferry.operators import feed as fd
 from rowferry.plans import extracts, feed_jobs
 from rowferry.streaming import feed_stream
 from tests.conftest import rows_of
@@ -82,3 +83,12 @@ def test_last_batch_counts_though_its_table_is_empty(spark):
         spark.range(rows).write.parquet(f"{root}/batch={batch}")
         feed_stream.finish_batch(spark, root, batch)
     assert feed_stream.last_batch(spark, root) == 1
+
+
+def test_a_batch_takes_all_files_that_have_arrived(spark):
+    folder, batches = tempfile.mkdtemp(prefix="rowferry-stream-"), []
+    lines = spark.range(0, 70, 1, 70).select("id", F.lit(1).cast("long").alias("line_no"), F.lit("{}").alias("line"))
+    lines.withColumnRenamed("id", "request_id").write.parquet(f"{folder}/push_lines.parquet")
+    stream = feed_stream.stream_table(spark, folder, "push_lines", fd.LINES_SCHEMA)
+    feed_stream.run_until_caught_up(stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows.count())), f"{folder}/checkpoint")
+    assert batches == [70]
